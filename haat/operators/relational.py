@@ -72,30 +72,37 @@ def ranked_within(df: DataFrame, keys: list[str], order: list[Column], name: str
 
 
 def global_rank(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
-    """Rank every row of ``df`` by ``order`` (unique keys) without a single-task window.
-
-    Rows are range-partitioned and sorted; each row's rank is its offset
-    inside its partition plus the sizes of all earlier partitions. Only the
-    per-partition counts, one row per partition, meet in one place.
-    """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    tagged = sorted_df.withColumn("__pid", F.spark_partition_id()).withColumn(
-        "__mid", F.monotonically_increasing_id())
-    # Partition ids and row ids are physical; materialise them once so both
-    # uses below see the same numbering, also after a task retry.
-    checkpoint_root(spark)
-    tagged = tagged.checkpoint(eager=True)
-    counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
-    offsets = counts.withColumn(
-        "__offset", F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    joined = tagged.join(F.broadcast(offsets.select("__pid", "__offset", "__first")), "__pid")
-    return joined.withColumn(name, (F.col("__offset") + F.col("__mid") - F.col("__first") + 1).cast("int")).drop(
-        "__pid", "__mid", "__first", "__offset")
+    """Rank every row of ``df`` by unique ``order`` columns without a single-task window."""
+    return rank_within(df.withColumn("__all", F.lit(0)), ["__all"], order, name).drop("__all")
 
 
 def lookup(keys: DataFrame, df: DataFrame, key: str, found: Column | None = None) -> DataFrame:
     """Left join of requested keys to ``df``, with ``__found`` marking a usable match."""
     right = df.withColumn("__found", F.lit(True) if found is None else found)
     return keys.join(right, key, "left").withColumn("__found", F.coalesce(F.col("__found"), F.lit(False)))
+
+
+def rank_within(df: DataFrame, keys: list[str], order: list[str], name: str = "position") -> DataFrame:
+    """Rank rows from 1 inside each group of ``keys`` by unique ``order`` columns.
+
+    Unlike a window partitioned by ``keys``, a hot group is not sent to one
+    task: rows are range-partitioned on ``keys + order`` so a large group
+    spans several partitions, and each row's rank is its offset inside its
+    partition plus the group's row counts in earlier partitions.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = keys + order
+    tagged = df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols).withColumn(
+        "__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
+    # Physical ids: materialise once so both uses agree, also after a retry.
+    checkpoint_root(spark)
+    tagged = tagged.checkpoint(eager=True)
+    local = Window.partitionBy("__pid", *keys).orderBy("__mid")
+    tagged = tagged.withColumn("__local", F.row_number().over(local))
+    counts = tagged.groupBy("__pid", *keys).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).drop("__n")
+    out = tagged.join(offsets, ["__pid", *keys])
+    return out.withColumn(name, (F.col("__offset") + F.col("__local")).cast("int")).drop(
+        "__pid", "__mid", "__local", "__offset")
