@@ -106,3 +106,26 @@ def rank_within(df: DataFrame, keys: list[str], order: list[str], name: str = "p
     out = tagged.join(offsets, ["__pid", *keys])
     return out.withColumn(name, (F.col("__offset") + F.col("__local")).cast("int")).drop(
         "__pid", "__mid", "__local", "__offset")
+
+
+def running_sum_within(df: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """Inclusive running sum of ``value`` inside each group, ordered by unique ``order``.
+
+    Same partition-offset scheme as ``rank_within``: a hot group is split over
+    several range partitions and stitched together with per-partition totals.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = keys + order
+    tagged = df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols).withColumn(
+        "__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
+    checkpoint_root(spark)
+    tagged = tagged.checkpoint(eager=True)
+    local = Window.partitionBy("__pid", *keys).orderBy("__mid").rowsBetween(Window.unboundedPreceding, 0)
+    tagged = tagged.withColumn("__local", F.sum(value).over(local))
+    totals = tagged.groupBy("__pid", *keys).agg(F.sum(value).alias("__t"))
+    earlier = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("__offset", F.sum("__t").over(earlier)).drop("__t")
+    out = tagged.join(offsets, ["__pid", *keys])
+    return out.withColumn(name, F.col("__local") + F.coalesce(F.col("__offset"), F.lit(0))).drop(
+        "__pid", "__mid", "__local", "__offset")
