@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haat.functions.columns import is_true
+from haat.session import checkpoint_root
 from haat.sources.requests import body_variant, route
 from haat.sources.tables import Market
 
@@ -20,12 +21,22 @@ ORDER = ["ts", "request_id"]
 
 
 def requests_of(requests: DataFrame, *routes: tuple[str, bool | None]) -> DataFrame:
-    """Requests of the given ``(action, with_target)`` routes with their parsed body."""
+    """Requests of the given ``(action, with_target)`` routes with their parsed body.
+
+    The route's rows are materialised once (a reliable checkpoint), since an
+    operator reads them several times and the log itself is far larger.
+    """
+    out = route_subset(requests, *routes)
+    return out.withColumn("v", body_variant("body"))
+
+
+def route_subset(requests: DataFrame, *routes: tuple[str, bool | None]) -> DataFrame:
     out = None
     for action, with_target in routes:
         part = route(requests, action, with_target)
         out = part if out is None else out.unionByName(part)
-    return out.withColumn("v", body_variant("body"))
+    checkpoint_root(out.sparkSession)
+    return out.checkpoint(eager=True)
 
 
 def with_actor(m: Market, req: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haat.functions.columns import is_true, search_match
+from haat.operators.batch import route_subset
 from haat.operators.pages import attach_pages, dynamic_order, max_rank, positive_int, rank_specs
 from haat.operators.relational import embed, page, page_info, rank_within, sort_columns, top_k
 from haat.sources.requests import load_requests, query_param, route
@@ -250,7 +251,7 @@ def _spec_requests(requests: DataFrame, spec_cols: list[str]) -> DataFrame:
 
 def catalog_requests(m: Market, requests: DataFrame) -> DataFrame:
     """Every logged catalogue request answered with its own page."""
-    r = route(requests, "get_products", False)
+    r = route_subset(requests, ("get_products", False))
     params = {n: query_param(n) for n in ("district_id", "farmer_id", "category", "search", "min_price",
                                            "max_price", "page", "limit", "sort_by", "sort_order")}
     page_no, page_ok = positive_int(params["page"], 1)
@@ -296,7 +297,7 @@ def catalog_requests(m: Market, requests: DataFrame) -> DataFrame:
 
 def district_products_requests(m: Market, requests: DataFrame) -> DataFrame:
     """Every logged district product-list request: district check, then its page."""
-    r = route(requests, "get_districts_products", True)
+    r = route_subset(requests, ("get_districts_products", True))
     page_no, _ = positive_int(query_param("page"), 1)
     limit, _ = positive_int(query_param("limit"), 20)
     sort_param = query_param("sort_by")
@@ -319,7 +320,7 @@ def district_products_requests(m: Market, requests: DataFrame) -> DataFrame:
 
 def my_orders_page(m: Market, requests: DataFrame, limit: int = 20) -> DataFrame:
     """Every logged order-list request answered with the orders its actor may see."""
-    r = _actors(m, route(requests, "get_orders", False))
+    r = _actors(m, route_subset(requests, ("get_orders", False)))
     page_no, _ = positive_int(query_param("page"), 1)
     r = r.select("request_id", "actor_id", "actor_role", "actor_active", "actor_known",
                  query_param("status").alias("f_status"), page_no.alias("page"), F.lit(limit).cast("bigint").alias("limit"))

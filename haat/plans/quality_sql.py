@@ -92,3 +92,11 @@ WHERE o.agent_id IS NOT NULL
   AND (a.id IS NULL OR a.role IS DISTINCT FROM 'agent' OR NOT coalesce(a.is_active, false)
        OR a.district_id IS NULL OR p.district_id IS NULL OR a.district_id <> p.district_id)
 """
+
+ITEM_SUBTOTAL_CHECK_SQL = """
+SELECT id AS item_id, order_id, subtotal, CAST(round(unit_price * quantity, 2) AS DECIMAL(20,2)) AS expected_subtotal,
+  coalesce(subtotal = round(unit_price * quantity, 2), false) AS subtotal_ok, count(*) AS copies
+FROM order_items
+GROUP BY ALL
+HAVING NOT subtotal_ok OR count(*) > 1
+"""

@@ -29,19 +29,24 @@ def is_object(v: Column) -> Column:
 
 
 def parse_requests(log: DataFrame) -> DataFrame:
-    """Typed requests, one per ``request_id`` (repeated deliveries are identical)."""
-    dedup = log.dropDuplicates(["request_id"])
+    """Typed requests, one per ``request_id`` (repeated deliveries are identical).
+
+    Duplicates are dropped on ``request_id`` together with the columns derived
+    from the path. That changes nothing, since repeats are exact copies, but
+    it lets a later filter on the route move below the de-duplication, so
+    only the route's rows are shuffled.
+    """
     path_only = F.split_part(F.col("path"), F.lit("?"), F.lit(1))
     segments = F.split(F.regexp_replace(path_only, r"^/api/v1/", ""), "/")
     named = F.filter(segments, lambda s: ~s.rlike(UUID_PATTERN) & (s != ""))
     action = F.concat_ws("_", F.lower(F.col("method")), F.replace(F.array_join(named, "_"), F.lit("-"), F.lit("_")))
     target = F.get(F.filter(F.split(path_only, "/"), lambda s: s.rlike(UUID_PATTERN)), 0)
     query = F.when(F.col("path").contains("?"), F.expr("substr(path, instr(path, '?') + 1)"))
+    annotated = log.select("*", action.alias("action"), target.alias("target_id"))
+    dedup = annotated.dropDuplicates(["request_id", "action", "target_id"])
     v = body_variant("body")
     return dedup.select(
-        "request_id", "received_at", "ts", "client", "actor_id", "method",
-        action.alias("action"),
-        target.alias("target_id"),
+        "request_id", "received_at", "ts", "client", "actor_id", "method", "action", "target_id",
         query.alias("query"),
         "body",
         (F.col("body").isNull() | is_object(v)).alias("body_ok"),
