@@ -27,14 +27,15 @@ def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray
             cur = line
         elif kind == 2:
             cur = (line + prev) & 0xFF
-        elif kind in (1, 3, 4):
+        elif kind == 1:
+            # Sub: each byte adds the byte one pixel to its left; sums mod 256 associate.
+            cur = (np.cumsum(line.reshape(-1, bpp), axis=0) & 0xFF).reshape(-1).astype(np.int32)
+        elif kind in (3, 4):
             cur = np.zeros(stride, dtype=np.int32)
             for x in range(stride):
                 left = cur[x - bpp] if x >= bpp else 0
                 up = prev[x]
-                if kind == 1:
-                    pred = left
-                elif kind == 3:
+                if kind == 3:
                     pred = (left + up) >> 1
                 else:
                     ul = prev[x - bpp] if x >= bpp else 0

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haat.functions.columns import is_true
+from haat.operators.relational import running_last_within
 from haat.session import checkpoint_root
 from haat.sources.requests import body_variant, route
 from haat.sources.tables import Market
@@ -102,22 +103,27 @@ def patch(table: DataFrame, accepted: DataFrame, key: str, fields: dict[str, Col
 
 
 def value_as_of(req: DataFrame, changes: DataFrame, key: str, value: str, initial: DataFrame,
-                name: str) -> DataFrame:
+                name: str, inclusive: bool = True) -> DataFrame:
     """For each request, ``value`` after the last change at or before it, else the initial value.
 
-    ``changes`` holds ``key, ts, request_id, value`` of accepted changes;
-    ``initial`` holds ``key, value`` before the batch.
+    ``changes`` holds ``key, ts, request_id, value`` of accepted changes (a
+    request can be its own change); ``initial`` holds ``key, value`` before
+    the batch. With ``inclusive=False`` only strictly earlier changes count.
+    Requests and changes are merged into one ordered stream per key and the
+    latest change is carried forward, which is linear even for a hot key.
     """
-    c = changes.select(F.col(key).alias("__k"), F.col("ts").alias("__cts"), F.col("request_id").alias("__crid"),
-                       F.col(value).alias("__cv"))
-    r = req.select("request_id", "ts", key)
-    cand = r.join(c, r[key] == F.col("__k")).filter(
-        (F.col("__cts") < F.col("ts")) | ((F.col("__cts") == F.col("ts")) & (F.col("__crid") <= F.col("request_id"))))
-    last = cand.groupBy("request_id").agg(F.max_by(F.struct(F.col("__cv").alias("x")),
-                                                   F.struct("__cts", "__crid")).alias("__last"))
-    out = req.join(last, "request_id", "left").join(initial.select(F.col(key).alias("__ik"),
-                                                                   F.col(value).alias("__iv")),
-                                                    F.col(key) == F.col("__ik"), "left")
+    # At equal (ts, request_id) a request's own change sorts before its probe when
+    # it counts ("at or before") and after it when only earlier changes count.
+    change_rank, probe_rank = (0, 1) if inclusive else (1, 0)
+    marks = changes.select(F.col(key).alias("__k"), "ts", "request_id", F.lit(change_rank).alias("__rank"),
+                           F.lit(False).alias("__probe"), F.struct(F.col(value).alias("x")).alias("__v"))
+    probes = req.select(F.col(key).alias("__k"), "ts", "request_id", F.lit(probe_rank).alias("__rank"),
+                        F.lit(True).alias("__probe"), F.lit(None).cast(marks.schema["__v"].dataType).alias("__v"))
+    stream = marks.unionByName(probes).filter(F.col("__k").isNotNull())
+    carried = running_last_within(stream, ["__k"], ["ts", "request_id", "__rank"], "__v", "__last")
+    found = carried.filter(F.col("__probe")).select("request_id", "__last")
+    out = req.join(found, "request_id", "left").join(
+        initial.select(F.col(key).alias("__ik"), F.col(value).alias("__iv")), F.col(key) == F.col("__ik"), "left")
     return out.withColumn(name, F.when(F.col("__last").isNotNull(), F.col("__last.x")).otherwise(F.col("__iv"))).drop(
         "__last", "__ik", "__iv")
 

@@ -129,3 +129,32 @@ def running_sum_within(df: DataFrame, keys: list[str], order: list[str], value:
     out = tagged.join(offsets, ["__pid", *keys])
     return out.withColumn(name, F.col("__local") + F.coalesce(F.col("__offset"), F.lit(0))).drop(
         "__pid", "__mid", "__local", "__offset")
+
+
+def running_last_within(df: DataFrame, keys: list[str], order: list[str], value: str, name: str,
+                        inclusive: bool = True) -> DataFrame:
+    """Latest non-null ``value`` at or before each row (strictly before if not ``inclusive``).
+
+    Linear in the rows and, like ``running_sum_within``, a hot group is split
+    over several range partitions: each partition carries in the latest value
+    of the group's earlier partitions.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = keys + order
+    tagged = df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols).withColumn(
+        "__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
+    checkpoint_root(spark)
+    tagged = tagged.checkpoint(eager=True)
+    end = 0 if inclusive else -1
+    local = Window.partitionBy("__pid", *keys).orderBy("__mid").rowsBetween(Window.unboundedPreceding, end)
+    tagged = tagged.withColumn("__local", F.last(value, ignorenulls=True).over(local))
+    summary = tagged.filter(F.col(value).isNotNull()).groupBy("__pid", *keys).agg(
+        F.max_by(F.struct(F.col(value).alias("x")), F.col("__mid")).alias("__tail"))
+    earlier = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    pids = tagged.select("__pid", *keys).distinct()
+    all_carries = pids.join(summary.select("__pid", *keys, "__tail"), ["__pid", *keys], "left").withColumn(
+        "__carry", F.last("__tail", ignorenulls=True).over(earlier)).select("__pid", *keys, "__carry")
+    out = tagged.join(all_carries, ["__pid", *keys], "left")
+    return out.withColumn(name, F.coalesce(F.col("__local"), F.col("__carry.x"))).drop(
+        "__pid", "__mid", "__local", "__carry")

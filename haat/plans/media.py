@@ -20,6 +20,7 @@ from haat.sources.tables import Market, load_market
 
 MAX_UPLOAD_BYTES = 10 * 1024 * 1024
 MAX_WIDTH, MAX_HEIGHT = 800, 600
+IMAGES_PER_BATCH = 16
 PUBLIC_BASE_URL = "https://media.agrimarket.invalid/storage/v1/object/public/"
 # Store folders, in the order URLs are matched against them.
 FOLDERS = ("farmer-user-image", "customer-image", "agent-user-image", "products-image")
@@ -126,7 +127,13 @@ def resize_images_job(spark: SparkSession, path: str) -> DataFrame:
     """Resize admitted uploads, store the pixels and list the undecodable files."""
     m = load_market(spark, path)
     out = work_dir(spark, "resized")
-    resize_images(m).write.parquet(f"{out}/images")
+    # Uploads can be 10 MiB each: keep Arrow batches to a few images.
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(IMAGES_PER_BATCH))
+    try:
+        resize_images(m).write.parquet(f"{out}/images")
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
     stored = spark.read.parquet(f"{out}/images")
     stored.filter(~F.col("decodable")).select("upload_id").join(
         m.uploads.select("upload_id", "file_name", "mimetype", "length"), "upload_id").write.parquet(f"{out}/undecodable")
