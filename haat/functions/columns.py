@@ -50,6 +50,12 @@ def is_true(c: str | Column) -> Column:
     return F.coalesce(col(c), F.lit(False))
 
 
+def holds(c: str | Column) -> Column:
+    """``c = true`` for filter position: the same rows as ``is_true``, but Parquet can
+    evaluate it in the scan."""
+    return col(c) == F.lit(True)
+
+
 def is_false(c: str | Column) -> Column:
     return F.coalesce(~col(c), F.lit(False))
 
@@ -62,6 +68,11 @@ def is_delivered(status: str | Column = "status") -> Column:
     return F.coalesce(col(status) == "delivered", F.lit(False))
 
 
+def delivered_only(status: str | Column = "status") -> Column:
+    """Filter-position form of ``is_delivered``, pushed into the scan."""
+    return col(status) == F.lit("delivered")
+
+
 def is_cancelled(status: str | Column = "status") -> Column:
     return F.coalesce(col(status) == "cancelled", F.lit(False))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from haat.functions.columns import is_true
 from haat.plans.media import folder_for
+from haat.plans.reports import one_row
 from haat.sources.requests import load_requests
 from haat.sources.tables import Market, load_market
 
@@ -62,13 +63,15 @@ def effective_roles(m: Market, requests: DataFrame) -> DataFrame:
 
 def visible_rows_by_viewer(m: Market) -> DataFrame:
     """How many users, products and districts each user may see."""
-    totals = m.users.agg(F.count(F.lit(1)).alias("n_users")).withColumn("__k", F.lit(1)).join(
-        m.products.agg(F.count(F.lit(1)).alias("n_products"),
-                       F.count(F.when(is_true("is_active"), 1)).alias("n_active")).withColumn("__k", F.lit(1)), "__k").join(
-        m.districts.agg(F.count(F.lit(1)).alias("n_districts")).withColumn("__k", F.lit(1)), "__k")
+    totals = one_row(m.users.agg(F.count(F.lit(1)).alias("n_users")),
+                     m.products.agg(F.count(F.lit(1)).alias("n_products"),
+                                    F.count(F.when(is_true("is_active"), 1)).alias("n_active")),
+                     m.districts.agg(F.count(F.lit(1)).alias("n_districts")))
     own_hidden = m.products.filter(~is_true("is_active")).groupBy(F.col("farmer_id").alias("viewer_id")).agg(
         F.count(F.lit(1)).alias("own_hidden"))
-    v = effective_role_of(m).join(own_hidden, "viewer_id", "left").withColumn("__k", F.lit(1)).join(totals, "__k")
+    packed = totals.select(F.struct(*totals.columns).alias("t")).scalar()
+    v = effective_role_of(m).join(own_hidden, "viewer_id", "left").select(
+        "*", *[packed.getField(c).alias(c) for c in totals.columns])
     admin = F.col("effective_role") == ADMIN
     return v.select(
         "viewer_id",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haat.functions.columns import is_true, search_match
+from haat.functions.columns import holds, is_true, search_match
 from haat.operators.batch import route_subset
 from haat.operators.pages import attach_pages, dynamic_order, max_rank, positive_int, rank_specs
 from haat.operators.relational import embed, page, page_info, rank_within, sort_columns, top_k
@@ -73,7 +73,7 @@ def catalog(m: Market, district_id=None, farmer_id=None, category=None, search=N
 
 def catalog_filter(m: Market, district_id=None, farmer_id=None, category=None, search=None,
                    min_price=None, max_price=None) -> DataFrame:
-    df = m.products.filter(is_true("is_active"))
+    df = m.products.filter(holds("is_active"))
     df = where_equal(df, district_id=district_id, farmer_id=farmer_id, category=category)
     df = where_price(df, min_price, max_price)
     return where_search(df, search, ["name", "description"])
@@ -93,7 +93,7 @@ def catalog_page_count(m: Market) -> DataFrame:
 def product_details(m: Market, requests: DataFrame) -> DataFrame:
     """Every product looked up in the log: the active product, or not found."""
     ids = route(requests, "get_products", True).select(F.col("target_id").alias("product_id")).distinct()
-    active = m.products.filter(is_true("is_active")).withColumnRenamed("id", "product_id")
+    active = m.products.filter(holds("is_active")).withColumnRenamed("id", "product_id")
     found = ids.join(active, "product_id", "left")
     found = with_farmer_and_district(m, found.withColumn("__hit", F.col("name").isNotNull()))
     hit = F.col("__hit")
@@ -129,7 +129,7 @@ def farmer_products_page(m: Market) -> DataFrame:
 
 def district_products_page(m: Market) -> DataFrame:
     """First page, by name, of the active products of the district with most of them."""
-    active = m.products.filter(is_true("is_active"))
+    active = m.products.filter(holds("is_active"))
     counts = active.groupBy("district_id").agg(F.count(F.lit(1)).alias("n"))
     d = m.districts.select(F.col("id").alias("district_id"), "name").join(counts, "district_id")
     top = top_k(d, [F.col("n").desc(), F.col("name").asc(), F.col("district_id").asc()], 1).select("district_id")
@@ -212,7 +212,7 @@ def district_list(m: Market) -> DataFrame:
 
 def district_agents(m: Market) -> DataFrame:
     """Active agents of every district, ranked by name within their district."""
-    agents = m.users.filter((F.col("role") == "agent") & is_true("is_active")).join(
+    agents = m.users.filter((F.col("role") == "agent") & holds("is_active")).join(
         m.districts.select(F.col("id").alias("district_id")), "district_id", "left_semi")
     agents = agents.select("district_id", F.col("id").alias("agent_id"), "name", "phone")
     return rank_within(agents, ["district_id"], ["name", "agent_id"]).select(
@@ -271,7 +271,7 @@ def catalog_requests(m: Market, requests: DataFrame) -> DataFrame:
     valid = _spec_requests(r.filter("ok"), spec_cols)
     specs = valid.select("spec", *spec_cols).distinct()
     any_key = F.lit("\u0000")
-    p = m.products.filter(is_true("is_active")).select("id", "name", "description", "price", "district_id",
+    p = m.products.filter(holds("is_active")).select("id", "name", "description", "price", "district_id",
                                                        "farmer_id", "category", "created_at", "updated_at")
     # Each product answers the specs that filter on any subset of its three equality keys.
     p = p.withColumn("k", F.explode(F.array(*[
@@ -308,7 +308,7 @@ def district_products_requests(m: Market, requests: DataFrame) -> DataFrame:
     r = r.join(m.districts.select(F.col("id").alias("district_id"), F.lit(True).alias("known")), "district_id", "left")
     valid = _spec_requests(r.filter(F.col("known").isNotNull()), ["district_id", "f_sort", "f_asc"])
     specs = valid.select("spec", "district_id", "f_sort", "f_asc").distinct()
-    p = m.products.filter(is_true("is_active")).select("id", "name", "price", "district_id", "created_at", "updated_at")
+    p = m.products.filter(holds("is_active")).select("id", "name", "price", "district_id", "created_at", "updated_at")
     cand = p.join(specs, "district_id")
     ranked = rank_specs(cand, dynamic_order("f_sort", "f_asc", PRODUCT_SORTS), max_rank(valid))
     rows = attach_pages(valid, ranked.select("spec", "rank", F.col("id").alias("product_id")), ["product_id"])

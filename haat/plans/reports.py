@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haat.functions.columns import (
-    SUM_MONEY, count_if, is_delivered, is_false, is_pending, is_true, is_cancelled,
+    SUM_MONEY, count_if, delivered_only, holds, is_cancelled, is_delivered, is_false, is_pending, is_true,
     minus_months, month_key, parse_utc, sum_if,
 )
 from haat.operators.relational import global_rank, top_k
@@ -89,13 +89,13 @@ def agent_stats(m: Market) -> DataFrame:
 
 
 def _district_counts(m: Market) -> DataFrame:
-    users = m.users.filter(is_true("is_active")).groupBy(F.col("district_id")).agg(
+    users = m.users.filter(holds("is_active")).groupBy(F.col("district_id")).agg(
         F.count(F.lit(1)).alias("u"),
         count_if(F.col("role") == "farmer").alias("f"),
         count_if(F.col("role") == "customer").alias("c"),
         count_if(F.col("role") == "agent").alias("a"),
     )
-    products = m.products.filter(is_true("is_active")).groupBy("district_id").agg(F.count(F.lit(1)).alias("p"))
+    products = m.products.filter(holds("is_active")).groupBy("district_id").agg(F.count(F.lit(1)).alias("p"))
     per_product = m.orders.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     orders = per_product.join(m.products.select(F.col("id").alias("product_id"), "district_id"), "product_id").groupBy(
         "district_id").agg(F.sum("n").alias("o"))
@@ -125,13 +125,14 @@ def districts_with_stats(m: Market) -> DataFrame:
                          "total_agents", "total_products", "total_orders")
 
 
-def _one_row(*frames: DataFrame) -> DataFrame:
-    """Join one-row aggregates side by side on a constant key."""
-    keyed = [f.withColumn("__k", F.lit(1)) for f in frames]
-    out = keyed[0]
-    for f in keyed[1:]:
-        out = out.join(f, "__k")
-    return out.drop("__k")
+def one_row(*frames: DataFrame) -> DataFrame:
+    """Place one-row aggregates side by side as scalar subqueries (no join)."""
+    spark = frames[0].sparkSession
+    cols = []
+    for f in frames:
+        packed = f.select(F.struct(*f.columns).alias("s")).scalar()
+        cols += [packed.getField(c).alias(c) for c in f.columns]
+    return spark.range(1).select(*cols)
 
 
 def overview_stats(m: Market) -> DataFrame:
@@ -151,7 +152,7 @@ def overview_stats(m: Market) -> DataFrame:
         count_if(is_cancelled()).alias("cancelled_orders"),
     )
     districts = m.districts.agg(F.count(F.lit(1)).alias("total_districts"))
-    out = _one_row(users, products, orders, districts)
+    out = one_row(users, products, orders, districts)
     return out.select(
         *[F.col(c).cast("bigint").alias(c) for c in ("total_users", "total_farmers", "total_customers",
                                                      "total_agents", "total_products", "total_orders")],
@@ -173,7 +174,7 @@ def to_map(df: DataFrame, key: str, value: str) -> DataFrame:
 
 def users_by_role(m: Market) -> DataFrame:
     """Active users per role text as stored; roles with none are absent."""
-    return m.users.filter(is_true("is_active")).groupBy("role").agg(F.count(F.lit(1)).cast("bigint").alias("users"))
+    return m.users.filter(holds("is_active")).groupBy("role").agg(F.count(F.lit(1)).cast("bigint").alias("users"))
 
 
 def _district_ranking(m: Market, facts: DataFrame, measure: str, k: int) -> DataFrame:
@@ -186,12 +187,12 @@ def _district_ranking(m: Market, facts: DataFrame, measure: str, k: int) -> Data
 
 def top_districts_by_users(m: Market, k: int = TOP_DISTRICTS) -> DataFrame:
     """The ``k`` districts with most active users; zero counts can qualify."""
-    return _district_ranking(m, m.users.filter(is_true("is_active")), "active_users", k)
+    return _district_ranking(m, m.users.filter(holds("is_active")), "active_users", k)
 
 
 def top_districts_by_products(m: Market, k: int = TOP_DISTRICTS) -> DataFrame:
     """The ``k`` districts with most active products; zero counts can qualify."""
-    return _district_ranking(m, m.products.filter(is_true("is_active")), "active_products", k)
+    return _district_ranking(m, m.products.filter(holds("is_active")), "active_products", k)
 
 
 def user_report(m: Market, as_of: str = REPORT_AS_OF) -> DataFrame:
@@ -205,12 +206,12 @@ def user_report(m: Market, as_of: str = REPORT_AS_OF) -> DataFrame:
         count_if(is_true("is_active")).cast("bigint").alias("active_users"),
         count_if(is_false("is_active")).cast("bigint").alias("inactive_users"),
     )
-    return _one_row(by_role, by_district, counts)
+    return one_row(by_role, by_district, counts)
 
 
 def products_by_category(m: Market) -> DataFrame:
     """Active products per category; null and ``Uncategorized`` are one group."""
-    return m.products.filter(is_true("is_active")).groupBy(
+    return m.products.filter(holds("is_active")).groupBy(
         F.coalesce(F.col("category"), F.lit(UNCATEGORIZED)).alias("category")).agg(
         F.count(F.lit(1)).cast("bigint").alias("products"))
 
@@ -228,7 +229,7 @@ def product_report(m: Market, as_of: str = REPORT_AS_OF) -> DataFrame:
         count_if(is_false("is_active")).cast("bigint").alias("total_inactive_products"),
         F.coalesce(F.avg(F.when(active, F.col("price"))).cast("double"), F.lit(0.0)).alias("average_product_price"),
     )
-    return _one_row(by_cat, by_district, counts)
+    return one_row(by_cat, by_district, counts)
 
 
 def orders_by_status(m: Market) -> DataFrame:
@@ -249,7 +250,7 @@ def orders_by_month(m: Market, as_of: str = REPORT_AS_OF, tz: str = "UTC") -> Da
 
 def revenue_by_month(m: Market, as_of: str = REPORT_AS_OF, tz: str = "UTC") -> DataFrame:
     """Delivered revenue per creation month over the trailing twelve months."""
-    return _trailing(m, as_of).filter(is_delivered()).groupBy(month_key("created_at", tz).alias("month")).agg(
+    return _trailing(m, as_of).filter(delivered_only()).groupBy(month_key("created_at", tz).alias("month")).agg(
         F.sum("total_price").cast(SUM_MONEY).alias("revenue"))
 
 
@@ -281,7 +282,7 @@ def order_report(m: Market, as_of: str = REPORT_AS_OF, tz: str = "UTC") -> DataF
             "average_order_value"),
         sum_if(is_delivered(), "commission").alias("total_commission_paid"),
     )
-    return _one_row(by_status, by_month, rev, counts)
+    return one_row(by_status, by_month, rev, counts)
 
 
 def profiles_with_stats(m: Market) -> DataFrame:

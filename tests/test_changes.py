@@ -10,10 +10,26 @@ from haat.plans import changes as C
 from haat.sources.requests import load_requests
 from haat.sources.tables import load_market
 from tests import serial_model as S
+from tests.conftest import duck_views, scale_dir
 
 ID = S.UUID.pattern
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def where(request):
+    return scale_dir(request.param)
+
+
+@pytest.fixture(scope="module")
+def duck(where):
+    return duck_views(where)
+
+
+@pytest.fixture(scope="module")
+def sf_dir(where):
+    return where
+
+
 @pytest.fixture(scope="module")
 def snap(duck):
     return {
