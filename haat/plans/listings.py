@@ -268,23 +268,19 @@ def catalog_requests(m: Market, requests: DataFrame) -> DataFrame:
         F.coalesce(params["sort_order"] == "asc", F.lit(False)).alias("f_asc"),
         page_no.alias("page"), limit.alias("limit"), (page_ok & limit_ok & prices_ok).alias("ok"))
     spec_cols = ["f_district", "f_farmer", "f_category", "f_search", "f_lo", "f_hi", "f_sort", "f_asc"]
-    valid = _spec_requests(r.filter("ok"), spec_cols)
-    specs = valid.select("spec", *spec_cols).distinct()
-    any_key = F.lit("\u0000")
+    valid = _spec_requests(r.filter("ok"), spec_cols).checkpoint(eager=True)
+    specs = valid.select("spec", *spec_cols).distinct().withColumn("tri", search_trigram("f_search"))
     p = m.products.filter(holds("is_active")).select("id", "name", "description", "price", "district_id",
-                                                       "farmer_id", "category", "created_at", "updated_at")
-    # Each product answers the specs that filter on any subset of its three equality keys.
-    p = p.withColumn("k", F.explode(F.array(*[
-        F.struct(d.alias("kd"), f.alias("kf"), c.alias("kc"))
-        for d in (F.col("district_id"), any_key) for f in (F.col("farmer_id"), any_key)
-        for c in (F.col("category"), any_key)]))).select("*", "k.*").drop("k")
-    s = specs.select("*", F.coalesce("f_district", any_key).alias("kd"), F.coalesce("f_farmer", any_key).alias("kf"),
-                     F.coalesce("f_category", any_key).alias("kc"))
-    cand = p.join(s, ["kd", "kf", "kc"])
+                                                     "farmer_id", "category", "created_at", "updated_at")
+    cand = _specs_by_keys(p, specs.filter(F.col("tri").isNull())).unionByName(
+        _specs_by_trigram(p, specs.filter(F.col("tri").isNotNull())))
     search = F.col("f_search").isNull() | F.coalesce(
         F.expr(r"lower(name) like concat('%', replace(lower(f_search), '\\', '\\\\'), '%')"), F.lit(False)) | F.coalesce(
         F.expr(r"lower(description) like concat('%', replace(lower(f_search), '\\', '\\\\'), '%')"), F.lit(False))
-    cand = cand.filter(search & (F.col("f_lo").isNull() | (F.col("price") >= F.col("f_lo"))) & (
+    equal = ((F.col("f_district").isNull() | (F.col("district_id") == F.col("f_district")))
+             & (F.col("f_farmer").isNull() | (F.col("farmer_id") == F.col("f_farmer")))
+             & (F.col("f_category").isNull() | (F.col("category") == F.col("f_category"))))
+    cand = cand.filter(equal & search & (F.col("f_lo").isNull() | (F.col("price") >= F.col("f_lo"))) & (
         F.col("f_hi").isNull() | (F.col("price") <= F.col("f_hi"))))
     ranked = rank_specs(cand, dynamic_order("f_sort", "f_asc", PRODUCT_SORTS), max_rank(valid))
     rows = attach_pages(valid, ranked.select("spec", "rank", F.col("id").alias("product_id")), ["product_id"])
@@ -295,6 +291,49 @@ def catalog_requests(m: Market, requests: DataFrame) -> DataFrame:
     return ok_rows.unionByName(bad)
 
 
+ANY_KEY = "\u0000"
+
+
+def search_trigram(term: str) -> Column:
+    """A three-character piece every match of the search term must contain, or null.
+
+    Taken from the term's longest literal run (between ``%`` and ``_``
+    wildcards), lower-cased like the match itself.
+    """
+    runs = F.split(F.lower(F.col(term)), "[%_]")
+    longest = F.get(F.array_sort(runs, lambda a, b: F.char_length(b) - F.char_length(a)), 0)
+    return F.when(F.char_length(longest) >= 3, F.substring(longest, 1, 3))
+
+
+def _trigrams(text: Column) -> Column:
+    n = F.char_length(text)
+    return F.when(n >= 3, F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.substring(text, i, 3))).otherwise(
+        F.array())
+
+
+def _specs_by_keys(products: DataFrame, specs: DataFrame) -> DataFrame:
+    """Products meet specs on the equality keys they filter on (any subset of three)."""
+    any_key = F.lit(ANY_KEY)
+    p = products.withColumn("k", F.explode(F.array(*[
+        F.struct(d.alias("kd"), f.alias("kf"), c.alias("kc"))
+        for d in (F.col("district_id"), any_key) for f in (F.col("farmer_id"), any_key)
+        for c in (F.col("category"), any_key)]))).select("*", "k.*").drop("k")
+    s = specs.select("*", F.coalesce("f_district", any_key).alias("kd"), F.coalesce("f_farmer", any_key).alias("kf"),
+                     F.coalesce("f_category", any_key).alias("kc"))
+    return p.join(s, ["kd", "kf", "kc"]).drop("kd", "kf", "kc", "tri")
+
+
+def _specs_by_trigram(products: DataFrame, specs: DataFrame) -> DataFrame:
+    """Products meet search specs on a trigram of the term, emitted only when some spec needs it."""
+    needed = specs.select("tri").distinct()
+    grams = products.select("id", F.explode(F.array_distinct(F.concat(
+        _trigrams(F.lower(F.coalesce("name", F.lit("")))),
+        _trigrams(F.lower(F.coalesce("description", F.lit(""))))))).alias("tri"))
+    # The needed set has one entry per distinct search term at most.
+    hits = grams.join(F.broadcast(needed), "tri", "left_semi").distinct()
+    return hits.join(specs, "tri").drop("tri").join(products, "id")
+
+
 def district_products_requests(m: Market, requests: DataFrame) -> DataFrame:
     """Every logged district product-list request: district check, then its page."""
     r = route_subset(requests, ("get_districts_products", True))

@@ -81,3 +81,28 @@ def test_catalog_requests_match_request_by_request(spark, sf_dir, duck):
         if rows and rows[0][2] == "INVALID_PARAMETER":
             continue
         assert [p for _, p, _ in rows] == want, a.query
+
+
+def test_catalog_requests_with_wildcards_and_short_terms(spark):
+    """Made-up catalogue requests: wildcard, short, mixed-case and backslash terms."""
+    import datetime as dt
+    from urllib.parse import quote
+
+    from haat.sources.requests import parse_requests
+    from haat.sources.tables import API_REQUESTS
+    from tests.conftest import scale_dir
+
+    path = scale_dir("sf0.01")
+    m = load_market(spark, path)
+    terms = ["RICE", "ri_e", "%an%o", "a", "oni", "x\\y", "tea", "e e"]
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    log = spark.createDataFrame(
+        [(i, at, at, "c", None, "GET", f"/api/v1/products?search={quote(t)}&sort_by=name&sort_order=asc&limit=7&page=2",
+          None) for i, t in enumerate(terms)], API_REQUESTS)
+    got = {}
+    for r in L.catalog_requests(m, parse_requests(log)).collect():
+        got.setdefault(r.request_id, []).append((r.position, r.product_id))
+    for i, t in enumerate(terms):
+        want = [x.product_id for x in L.catalog(m, search=t, sort_by="name", sort_order="asc", page_no=2,
+                                                limit=7).orderBy("position").collect()]
+        assert [p for _, p in sorted(got.get(i, []))] == want, t
