@@ -329,13 +329,10 @@ def set_users_active(m: Market, requests: DataFrame, max_rounds: int = 16) -> tu
     previous = None
     for _ in range(max_rounds):
         # The actor's state just before the request: changes strictly earlier.
-        c = changes.select(F.col("user_id").alias("__a"), F.col("ts").alias("__t"), F.col("request_id").alias("__i"),
-                           F.col("is_active").alias("__v"))
-        earlier = r.select("request_id", "ts", "actor_id").join(c, F.col("actor_id") == F.col("__a")).filter(
-            (F.col("__t") < F.col("ts")) | ((F.col("__t") == F.col("ts")) & (F.col("__i") < F.col("request_id"))))
-        state = earlier.groupBy("request_id").agg(F.max_by(F.struct(F.col("__v").alias("x")), F.struct("__t", "__i")).alias("__s"))
-        j = r.join(state, "request_id", "left").withColumn(
-            "actor_active", F.when(F.col("__s").isNotNull(), F.col("__s.x")).otherwise(F.col("actor_active0")))
+        j = value_as_of(r.withColumn("__actor", F.col("actor_id")), changes.withColumnRenamed("user_id", "__actor"),
+                        "__actor", "is_active", initial.withColumnRenamed("user_id", "__actor"), "actor_active",
+                        inclusive=False)
+        j = j.withColumn("actor_active", F.when(F.col("actor_known"), F.col("actor_active")))
         code = (F.when(~F.col("actor_known"), "USER_NOT_FOUND").when(~is_true("actor_active"), "ACCOUNT_INACTIVE")
                 .when((F.col("kind") == "self") & (F.col("actor_role") == "admin"), "ADMIN_DEACTIVATION_DENIED")
                 .when((F.col("kind") != "self") & ~F.coalesce(F.col("actor_role") == "admin", F.lit(False)),
@@ -343,7 +340,7 @@ def set_users_active(m: Market, requests: DataFrame, max_rounds: int = 16) -> tu
                 .when((F.col("kind") == "activate") & F.col("target_known").isNull(), "ACTIVATION_FAILED")
                 .when((F.col("kind") == "deactivate") & F.col("target_known").isNull(), "DEACTIVATION_FAILED")
                 .otherwise("OK"))
-        coded = j.withColumn("code", code).drop("__s").checkpoint(eager=True)
+        coded = j.withColumn("code", code).drop("__actor").checkpoint(eager=True)
         changes = coded.filter(F.col("code") == "OK").select("user_id", "ts", "request_id",
                                                              F.col("new_active").alias("is_active"))
         if previous is not None and previous.select("request_id", "code").exceptAll(

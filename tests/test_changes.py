@@ -7,6 +7,7 @@ import pytest
 from haat.functions import body as B
 from haat.functions.columns import ROLES
 from haat.plans import changes as C
+from haat.plans import changes as C_
 from haat.sources.requests import load_requests
 from haat.sources.tables import load_market
 from tests import serial_model as S
@@ -295,3 +296,67 @@ def test_seed_districts_ids_are_a_function_of_the_name(spark):
     assert len(rows) == 3 and len({r.id for r in rows}) == 3
     again = {r.name: r.id for r in C.seed_districts(names).collect()}
     assert all(again[r.name] == r.id and S.UUID.fullmatch(r.id) for r in rows)
+
+
+def test_deactivation_chain_locks_out_later_requests(spark):
+    """Made-up users and requests: each code depends on the fate of an earlier one."""
+    import datetime as dt
+
+    from haat.sources.requests import parse_requests
+    from haat.sources.tables import API_REQUESTS, USERS, Market
+
+    A, B, C = ("aaaaaaaa-0000-0000-0000-00000000000a", "bbbbbbbb-0000-0000-0000-00000000000b",
+               "cccccccc-0000-0000-0000-00000000000c")
+    users = spark.createDataFrame([(u, u, None, role, None, None, None, None, None, True, None, None)
+                                   for u, role in ((A, "admin"), (B, "admin"), (C, "customer"))], USERS)
+
+    def at(minute):
+        return dt.datetime(2026, 1, 1, 0, minute, tzinfo=dt.timezone.utc)
+
+    log = spark.createDataFrame([
+        (1, at(1), at(1), "x", B, "PUT", f"/api/v1/admin/users/{A}/deactivate", None),
+        (2, at(2), at(2), "x", A, "PUT", f"/api/v1/admin/users/{B}/deactivate", None),
+        (3, at(3), at(3), "x", B, "PUT", f"/api/v1/admin/users/{C}/deactivate", None),
+        (4, at(4), at(4), "x", C, "DELETE", "/api/v1/users/account", None),
+        (5, at(5), at(5), "x", B, "PUT", f"/api/v1/admin/users/{A}/activate", None),
+        (6, at(6), at(6), "x", A, "PUT", f"/api/v1/admin/users/{C}/activate", None),
+    ], API_REQUESTS)
+    outcomes, after = C_.set_users_active(Market(spark, users=users), parse_requests(log))
+    got = [(r.code, r.active_after) for r in outcomes.orderBy("request_id").collect()]
+    assert got == [("OK", False), ("ACCOUNT_INACTIVE", True), ("OK", False), ("ACCOUNT_INACTIVE", False),
+                   ("OK", True), ("OK", True)]
+    assert {r.id: r.is_active for r in after.collect()} == {A: True, B: True, C: True}
+
+
+def test_registrations_claim_ids_and_phones_in_order(spark):
+    """Made-up sign-ups: a phone taken earlier fails a later one; a registered id then logs in."""
+    import datetime as dt
+    import json
+
+    from haat.sources.requests import parse_requests
+    from haat.sources.tables import API_REQUESTS, DISTRICTS, USERS, Market
+
+    D = "dddddddd-0000-0000-0000-00000000000d"
+    U1, U2 = "11111111-0000-0000-0000-000000000001", "22222222-0000-0000-0000-000000000002"
+
+    def body(phone):
+        return json.dumps({"phone": phone, "token": "123456",
+                           "user_data": {"name": "Test Person", "role": "farmer", "district_id": D}})
+
+    def at(minute):
+        return dt.datetime(2026, 1, 1, 0, minute, tzinfo=dt.timezone.utc)
+
+    log = spark.createDataFrame([
+        (1, at(1), at(1), "x", U1, "POST", "/api/v1/auth/verify-otp", body("01711111111")),
+        (2, at(2), at(2), "x", U2, "POST", "/api/v1/auth/verify-otp", body("+8801711111111")),
+        (3, at(3), at(3), "x", U2, "POST", "/api/v1/auth/verify-otp", body("01722222222")),
+        (4, at(4), at(4), "x", U1, "POST", "/api/v1/auth/verify-otp", body("01733333333")),
+        (5, at(5), at(5), "x", None, "POST", "/api/v1/auth/verify-otp", body("01744444444")),
+    ], API_REQUESTS)
+    m = Market(spark, users=spark.createDataFrame([], USERS),
+               districts=spark.createDataFrame([(D, "Somewhere", None, None)], DISTRICTS))
+    outcomes, users = C_.register_users(m, parse_requests(log))
+    assert [r.code for r in outcomes.orderBy("request_id").collect()] == [
+        "OK", "USER_CREATE_FAILED", "OK", "OK", "AUTH_FAILED"]
+    assert sorted((r.id, r.phone, r.language) for r in users.collect()) == [
+        (U1, "+8801711111111", "bn"), (U2, "+8801722222222", "bn")]
