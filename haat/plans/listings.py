@@ -380,7 +380,10 @@ def my_orders_page(m: Market, requests: DataFrame, limit: int = 20) -> DataFrame
         o.join(specs.filter(F.col("scope_kind") == "agent"), F.col("agent_id") == F.col("scope_id")),
         o.join(farmers, "product_id").join(specs.filter(F.col("scope_kind") == "farmer"),
                                            F.col("farmer_id") == F.col("scope_id")).drop("farmer_id"),
-        o.join(specs.filter(F.col("scope_kind") == "admin"), F.col("scope_id") == F.lit("*")),
+        # Admins see every order: each order answers its own status and the no-filter key.
+        o.withColumn("__skey", F.explode(F.array(F.coalesce("status", F.lit(ANY_KEY + "null")), F.lit(ANY_KEY))))
+        .join(specs.filter(F.col("scope_kind") == "admin").withColumn("__skey", F.coalesce("f_status", F.lit(ANY_KEY))),
+              "__skey").drop("__skey"),
     ]
     cand = by_kind[0]
     for part in by_kind[1:]:

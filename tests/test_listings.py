@@ -106,3 +106,59 @@ def test_catalog_requests_with_wildcards_and_short_terms(spark):
         want = [x.product_id for x in L.catalog(m, search=t, sort_by="name", sort_order="asc", page_no=2,
                                                 limit=7).orderBy("position").collect()]
         assert [p for _, p in sorted(got.get(i, []))] == want, t
+
+
+def test_my_orders_pages_match_request_by_request(spark, sf_dir, duck):
+    from urllib.parse import parse_qs
+    got = {}
+    for r in L.my_orders_page(load_market(spark, sf_dir), load_requests(spark, sf_dir)).collect():
+        got.setdefault(r.request_id, []).append((r.position, r.order_id, r.code))
+    asks = duck.execute("""
+        SELECT DISTINCT r.request_id, r.actor_id, r.path, u.id AS uid, u.role, u.is_active
+        FROM api_requests r LEFT JOIN users u ON u.id = r.actor_id
+        WHERE r.method = 'GET' AND split_part(r.path, '?', 1) = '/api/v1/orders'""").fetchall()
+    assert set(got) <= {a[0] for a in asks}
+    for request_id, actor, path, uid, role, active, in asks:
+        rows = sorted(got.get(request_id, []), key=lambda x: (x[0] is None, x[0] or 0))
+        if uid is None or active is not True or role not in ("customer", "agent", "farmer", "admin"):
+            want_code = "USER_NOT_FOUND" if uid is None else ("ACCOUNT_INACTIVE" if active is not True else "INVALID_ROLE")
+            assert rows == [(None, None, want_code)]
+            continue
+        q = {k: v[0] for k, v in parse_qs(path.split("?", 1)[1] if "?" in path else "").items()}
+        page_no = int(q["page"]) if q.get("page", "").isdigit() and int(q["page"]) >= 1 else 1
+        scope = {"customer": "o.customer_id = ?", "agent": "o.agent_id = ?",
+                 "farmer": "o.product_id IN (SELECT id FROM products WHERE farmer_id = ?)", "admin": "? IS NOT NULL"}[role]
+        where, args = [scope], [actor]
+        if q.get("status"):
+            where.append("o.status = ?")
+            args.append(q["status"])
+        want = [x[0] for x in duck.execute(
+            f"SELECT id FROM market_orders o WHERE {' AND '.join(where)} ORDER BY created_at DESC NULLS FIRST, id "
+            f"LIMIT 20 OFFSET {(page_no - 1) * 20}", args).fetchall()]
+        assert [o for _, o, _ in rows if o is not None] == want, (path, role)
+        assert [p for p, _, _ in rows if p is not None] == list(range((page_no - 1) * 20 + 1, (page_no - 1) * 20 + 1 + len(want)))
+
+
+def test_district_product_pages_match_request_by_request(spark, sf_dir, duck):
+    from urllib.parse import parse_qs
+    got = {}
+    for r in L.district_products_requests(load_market(spark, sf_dir), load_requests(spark, sf_dir)).collect():
+        got.setdefault(r.request_id, []).append((r.position, r.product_id, r.code))
+    known = {d[0] for d in duck.execute("SELECT id FROM districts").fetchall()}
+    asks = duck.execute("""SELECT DISTINCT request_id, path FROM api_requests WHERE method = 'GET'
+        AND regexp_full_match(split_part(path, '?', 1), '/api/v1/districts/[0-9a-fA-F-]{36}/products')""").fetchall()
+    for request_id, path in asks:
+        district = path.split("/")[4]
+        rows = sorted(got.get(request_id, []), key=lambda x: (x[0] is None, x[0] or 0))
+        if district not in known:
+            assert rows == [(None, None, "DISTRICT_NOT_FOUND")]
+            continue
+        q = {k: v[0] for k, v in parse_qs(path.split("?", 1)[1] if "?" in path else "").items()}
+        page_no = int(q["page"]) if q.get("page", "").isdigit() and int(q["page"]) >= 1 else 1
+        limit = int(q["limit"]) if q.get("limit", "").isdigit() and int(q["limit"]) >= 1 else 20
+        by = q.get("sort_by") if q.get("sort_by") in L.PRODUCT_SORTS else "created_at"
+        direction = "ASC NULLS LAST" if q.get("sort_order") == "asc" else "DESC NULLS FIRST"
+        want = [x[0] for x in duck.execute(
+            f"SELECT id FROM products WHERE is_active AND district_id = ? ORDER BY {by} {direction}, id "
+            f"LIMIT {limit} OFFSET {(page_no - 1) * limit}", [district]).fetchall()]
+        assert [p for _, p, _ in rows] == want, path
