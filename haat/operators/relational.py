@@ -158,3 +158,30 @@ def running_last_within(df: DataFrame, keys: list[str], order: list[str], value:
     out = tagged.join(all_carries, ["__pid", *keys], "left")
     return out.withColumn(name, F.coalesce(F.col("__local"), F.col("__carry.x"))).drop(
         "__pid", "__mid", "__local", "__carry")
+
+
+# Named column sets of the user table used across listings and exports.
+VIEWS = {
+    "profile": ["id", "name", "phone", "role", "language", "image_url", "nid", "district_id", "registration_date",
+                "is_active"],
+    "contact": ["id", "name", "phone"],
+    "agent_card": ["id", "name", "phone", "district_id"],
+}
+
+
+def project(df: DataFrame, view: str) -> DataFrame:
+    """One of the named column sets (``profile``, ``contact``, ``agent_card``)."""
+    return df.select(*VIEWS[view])
+
+
+def append(table: DataFrame, rows: DataFrame, defaults: dict[str, object] | None = None) -> DataFrame:
+    """Insert ``rows`` into ``table``: missing columns get ``defaults`` or null, types follow the table."""
+    defaults = defaults or {}
+    filled = rows.select(*[
+        (F.col(f.name) if f.name in rows.columns else F.lit(defaults.get(f.name))).cast(f.dataType).alias(f.name)
+        for f in table.schema.fields])
+    if defaults:
+        filled = filled.select(*[
+            F.coalesce(F.col(c), F.lit(defaults[c]).cast(table.schema[c].dataType)).alias(c) if c in defaults else F.col(c)
+            for c in table.columns])
+    return table.unionByName(filled)

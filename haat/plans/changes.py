@@ -19,12 +19,17 @@ from haat.functions.columns import ROLES, is_true, normalize_phone, uuid_from
 from haat.operators.batch import (
     ORDER, actor_code, first_per, patch, requests_of, value_as_of, with_actor,
 )
+from haat.operators.relational import append
 from haat.plans.media import object_path
 from haat.session import checkpoint_root, work_dir
 from haat.sources.requests import is_object, load_requests
 from haat.sources.tables import DISTRICTS, USERS, Market, load_market, read_table
 
 MAX_ROUNDS = 64
+# Largest value a decimal(10,2) column holds.
+MONEY_MAX = "99999999.99"
+# Column defaults of a new product.
+PRODUCT_DEFAULTS = {"unit": "kg", "available_quantity": 0, "is_active": True}
 SEED_TIME = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
@@ -41,19 +46,21 @@ def create_products(m: Market, requests: DataFrame) -> tuple[DataFrame, DataFram
     r = r.withColumn("failed", B.failed_fields(v, B.PRODUCT_CREATE)).withColumn(
         "district_id", B.string_value(v, "district_id"))
     r = r.join(_exists(m.districts, "district_id", "district_known"), "district_id", "left")
+    too_big = (F.coalesce(B.number(v, "price") > F.lit(MONEY_MAX), F.lit(False))
+               | F.coalesce(B.number(v, "available_quantity") > F.lit(MONEY_MAX), F.lit(False)))
     code = (actor_code(("farmer", "admin")).when(F.size("failed") > 0, "VALIDATION_ERROR")
-            .when(F.col("district_known").isNull(), "CREATE_FAILED").otherwise("OK"))
+            .when(F.col("district_known").isNull() | too_big, "CREATE_FAILED").otherwise("OK"))
     r = r.withColumn("code", code).withColumn(
         "product_id", F.when(F.col("code") == "OK", uuid_from(F.lit("product"), F.col("request_id"))))
     ok = r.filter(F.col("code") == "OK")
     new = ok.select(
         F.col("product_id").alias("id"), F.col("actor_id").alias("farmer_id"), B.string_value(v, "name").alias("name"),
-        B.string_value(v, "description").alias("description"), B.number(v, "price").cast("decimal(10,2)").alias("price"),
-        F.lit(None).cast("string").alias("image_url"), "district_id", B.string_value(v, "category").alias("category"),
-        F.coalesce(B.string_value(v, "unit"), F.lit("kg")).alias("unit"),
-        F.coalesce(B.number(v, "available_quantity"), F.lit(0)).cast("decimal(10,2)").alias("available_quantity"),
-        F.lit(True).alias("is_active"), F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
-    return r.select("request_id", "product_id", "code"), m.products.unionByName(new)
+        B.string_value(v, "description").alias("description"), B.number(v, "price").alias("price"), "district_id",
+        B.string_value(v, "category").alias("category"), B.string_value(v, "unit").alias("unit"),
+        B.number(v, "available_quantity").alias("available_quantity"), F.col("ts").alias("created_at"),
+        F.col("ts").alias("updated_at"))
+    products = append(m.products, new, PRODUCT_DEFAULTS)
+    return r.select("request_id", "product_id", "code"), products
 
 
 def _product_targets(m: Market, r: DataFrame) -> DataFrame:
@@ -80,8 +87,11 @@ def _product_value(v: Column, f: str) -> Column:
 def update_products(m: Market, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Owner or admin edits, also of inactive products (which can reactivate them)."""
     r = _product_targets(m, with_actor(m, requests_of(requests, ("put_products", True))))
-    r = r.withColumn("failed", B.failed_fields(F.col("v"), B.PRODUCT_UPDATE))
-    code = (actor_code(("farmer", "admin")).when(F.size("failed") > 0, "VALIDATION_ERROR")
+    v = F.col("v")
+    too_big = (F.coalesce(B.number(v, "price") > F.lit(MONEY_MAX), F.lit(False))
+               | F.coalesce(B.number(v, "available_quantity") > F.lit(MONEY_MAX), F.lit(False)))
+    r = r.withColumn("failed", B.failed_fields(v, B.PRODUCT_UPDATE))
+    code = (actor_code(("farmer", "admin")).when((F.size("failed") > 0) | too_big, "VALIDATION_ERROR")
             .when(F.col("product_found").isNull(), "PRODUCT_NOT_FOUND")
             .when(~F.coalesce(_owner_or_admin(), F.lit(False)), "INSUFFICIENT_PERMISSIONS").otherwise("OK"))
     r = r.withColumn("code", code)

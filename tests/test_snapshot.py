@@ -59,3 +59,19 @@ def test_sql_functions_match_reports(spark):
     assert per_fn["get_farmer_stats"] == R.farmer_stats(m).count()
     assert per_fn["get_district_stats"] == m.districts.count()
     assert all(per_fn[f] == 1 for f in SN.REPORT_FUNCTIONS[4:])
+
+
+def test_documents_keep_nulls(spark):
+    df = spark.createDataFrame([("a", None)], "k string, v int")
+    assert [r.document for r in SN.to_document(df).collect()] == ['{"k":"a","v":null}']
+
+
+def test_append_fills_defaults_and_types(spark):
+    from haat.operators.relational import append, project
+    from haat.sources.tables import PRODUCTS
+    table = spark.createDataFrame([], PRODUCTS)
+    rows = spark.createDataFrame([("p1", "f1", "Rice", None)], "id string, farmer_id string, name string, unit string")
+    out = append(table, rows, {"unit": "kg", "available_quantity": 0, "is_active": True}).collect()[0]
+    assert (out.unit, str(out.available_quantity), out.is_active, out.price) == ("kg", "0.00", True, None)
+    users = spark.createDataFrame([("u", "n", "p")], "id string, name string, phone string")
+    assert project(users, "contact").columns == ["id", "name", "phone"]
