@@ -132,8 +132,9 @@ def minus_months(value: str | datetime, months: int) -> datetime:
 
 
 def local_time(ts: str | Column, tz: str) -> Column:
-    """Wall-clock time in zone ``tz`` of a UTC instant (the session runs in UTC)."""
-    return col(ts) if tz == "UTC" else F.from_utc_timestamp(col(ts), tz)
+    """Wall-clock time in zone ``tz`` of an instant, whatever the session's zone."""
+    wall = col(ts).cast("timestamp_ntz")
+    return F.convert_timezone(F.current_timezone(), F.lit(tz), wall)
 
 
 def month_key(ts: str | Column, tz: str = "UTC") -> Column:

@@ -353,6 +353,9 @@ def set_users_active(m: Market, requests: DataFrame, max_rounds: int = 16) -> tu
         coded = j.withColumn("code", code).drop("__actor").checkpoint(eager=True)
         changes = coded.filter(F.col("code") == "OK").select("user_id", "ts", "request_id",
                                                              F.col("new_active").alias("is_active"))
+        # Nothing can move when no accepted change touches anyone who acts in the batch.
+        if changes.join(r.select(F.col("actor_id").alias("user_id")), "user_id", "left_semi").isEmpty():
+            break
         if previous is not None and previous.select("request_id", "code").exceptAll(
                 coded.select("request_id", "code")).isEmpty():
             break

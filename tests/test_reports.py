@@ -103,3 +103,15 @@ def test_empty_tables_give_zero_rows(spark):
     assert row.total_orders == 0 and row.total_revenue == Decimal("0.00")
     rep = R.order_report(m).collect()[0]
     assert rep.orders_by_status == {} and rep.average_order_value == 0.0
+
+
+def test_month_labels_ignore_the_session_zone(spark):
+    m = _market(spark, orders=[{"id": "o", "product_id": "p", "customer_id": "c", "status": "booked",
+                                "created_at": _ts("2024-01-31 19:00:00")}])
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        utc = [tuple(r) for r in R.orders_by_month(m, "2024-06-01 00:00:00", "UTC").collect()]
+        dhaka = [tuple(r) for r in R.orders_by_month(m, "2024-06-01 00:00:00", "Asia/Dhaka").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == [("2024-01", 1)] and dhaka == [("2024-02", 1)]
