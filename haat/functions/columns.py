@@ -105,14 +105,8 @@ def or_default(c: str | Column, value) -> Column:
     return F.coalesce(col(c), F.lit(value))
 
 
-def char_length(c: str | Column) -> Column:
-    """Length in characters (code points)."""
-    return F.char_length(col(c))
 
 
-def ts_literal(value: str) -> Column:
-    """A UTC timestamp literal such as ``2025-12-31 12:00:00``."""
-    return F.lit(parse_utc(value)).cast("timestamp")
 
 
 def parse_utc(value: str | datetime) -> datetime:
@@ -176,10 +170,4 @@ def uuid_from(*parts: str | Column) -> Column:
         F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def first_by_order(value: Column, *order: Column) -> Column:
-    """Value of the row that is smallest by ``order`` (an exact arg-min)."""
-    return F.min_by(value, F.struct(*order))
 
-
-def last_by_order(value: Column, *order: Column) -> Column:
-    return F.max_by(value, F.struct(*order))

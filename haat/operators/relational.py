@@ -66,9 +66,6 @@ def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     return page(df, order, 1, k)
 
 
-def ranked_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "position") -> DataFrame:
-    """Number rows from 1 inside each group of ``keys``."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int"))
 
 
 def global_rank(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:

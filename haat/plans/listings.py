@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from haat.functions.columns import holds, is_true, search_match
 from haat.operators.batch import route_subset
 from haat.operators.pages import attach_pages, dynamic_order, max_rank, positive_int, rank_specs
-from haat.operators.relational import embed, page, page_info, rank_within, sort_columns, top_k
+from haat.operators.relational import (
+    embed, lookup, page, page_info, rank_within, resolve_sort, sort_columns, top_k,
+)
 from haat.sources.requests import load_requests, query_param, route
 from haat.sources.tables import Market, load_market
 
@@ -66,8 +68,8 @@ def catalog(m: Market, district_id=None, farmer_id=None, category=None, search=N
             max_price=None, sort_by=None, sort_order=None, page_no: int = 1, limit: int = 20) -> DataFrame:
     """One page of active products with farmer and district."""
     df = catalog_filter(m, district_id, farmer_id, category, search, min_price, max_price)
-    by = sort_by if sort_by in PRODUCT_SORTS else "created_at"
-    rows = page(df, sort_columns(by, sort_order == "asc"), page_no, limit)
+    by, ascending = resolve_sort(sort_by, sort_order, PRODUCT_SORTS)
+    rows = page(df, sort_columns(by, ascending), page_no, limit)
     return _catalog_rows(m, rows)
 
 
@@ -94,9 +96,8 @@ def product_details(m: Market, requests: DataFrame) -> DataFrame:
     """Every product looked up in the log: the active product, or not found."""
     ids = route(requests, "get_products", True).select(F.col("target_id").alias("product_id")).distinct()
     active = m.products.filter(holds("is_active")).withColumnRenamed("id", "product_id")
-    found = ids.join(active, "product_id", "left")
-    found = with_farmer_and_district(m, found.withColumn("__hit", F.col("name").isNotNull()))
-    hit = F.col("__hit")
+    found = with_farmer_and_district(m, lookup(ids, active, "product_id"))
+    hit = F.col("__found")
     return found.select(
         "product_id",
         F.when(hit, "OK").otherwise("PRODUCT_NOT_FOUND").alias("code"),
@@ -111,8 +112,8 @@ def farmer_products(m: Market, farmer_id: Column | str, category=None, search=No
     df = where_equal(df, category=category)
     df = where_active(df, is_active)
     df = where_search(df, search, ["name", "description"])
-    by = sort_by if sort_by in PRODUCT_SORTS else "created_at"
-    return page(df, sort_columns(by, sort_order == "asc"), page_no, limit)
+    by, ascending = resolve_sort(sort_by, sort_order, PRODUCT_SORTS)
+    return page(df, sort_columns(by, ascending), page_no, limit)
 
 
 def farmer_products_page(m: Market) -> DataFrame:
@@ -143,8 +144,8 @@ def all_products(m: Market, farmer_id=None, district_id=None, category=None, is_
     df = where_equal(m.products, farmer_id=farmer_id, district_id=district_id, category=category)
     df = where_active(df, is_active)
     df = where_search(df, search, ["name", "description"])
-    by = sort_by if sort_by in PRODUCT_SORTS else "created_at"
-    return _catalog_rows(m, page(df, sort_columns(by, sort_order == "asc"), page_no, limit))
+    by, ascending = resolve_sort(sort_by, sort_order, PRODUCT_SORTS)
+    return _catalog_rows(m, page(df, sort_columns(by, ascending), page_no, limit))
 
 
 def all_products_page(m: Market) -> DataFrame:
@@ -157,8 +158,8 @@ def all_users(m: Market, role=None, district_id=None, is_active=None, search=Non
     df = where_equal(m.users, role=role, district_id=district_id)
     df = where_active(df, is_active)
     df = where_search(df, search, ["name", "phone"])
-    by = sort_by if sort_by in ("created_at", "updated_at", "name", "registration_date") else "created_at"
-    rows = page(df, sort_columns(by, sort_order == "asc"), page_no, limit)
+    by, ascending = resolve_sort(sort_by, sort_order, ("created_at", "updated_at", "name", "registration_date"))
+    rows = page(df, sort_columns(by, ascending), page_no, limit)
     rows = embed(rows, m.districts, "district_id", "district", ["name"])
     return rows.select("position", F.col("id").alias("user_id"), "name", "phone", "registration_date", "district_name")
 
@@ -192,8 +193,8 @@ def all_orders(m: Market, customer_id=None, agent_id=None, status=None, farmer_i
     if farmer_id or district_id:
         p = where_equal(m.products, farmer_id=farmer_id, district_id=district_id).select(F.col("id").alias("product_id"))
         o = o.join(p, "product_id", "left_semi")
-    by = sort_by if sort_by in ("created_at", "updated_at", "total_price", "status") else "created_at"
-    rows = page(o, sort_columns(by, sort_order == "asc"), page_no, limit)
+    by, ascending = resolve_sort(sort_by, sort_order, ("created_at", "updated_at", "total_price", "status"))
+    rows = page(o, sort_columns(by, ascending), page_no, limit)
     return order_details(m, rows)
 
 
