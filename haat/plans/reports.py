@@ -314,6 +314,32 @@ def profiles_with_stats(m: Market) -> DataFrame:
     )
 
 
+def order_items_by_product(m: Market) -> DataFrame:
+    """Item sales per product: items, quantity and revenue, with where the items sit.
+
+    Repeated identical item rows count once. ``same_product_items`` are items on
+    an order for the same product, ``other_product_items`` items on an order for
+    another product, ``orphan_items`` items whose order is missing. Every product
+    gets a row, zeros included; items are aggregated before meeting products.
+    """
+    items = m.items.distinct().select(F.col("id"), "order_id", "product_id", "quantity", "subtotal")
+    orders = m.orders.select(F.col("id").alias("order_id"), F.col("product_id").alias("order_product"))
+    j = items.join(orders, "order_id", "left")
+    per_product = j.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"), F.sum("subtotal").alias("r"),
+        count_if(F.col("order_product") == F.col("product_id")).alias("same"),
+        count_if(F.col("order_product") != F.col("product_id")).alias("other"),
+        count_if(F.col("order_product").isNull()).alias("orphan"))
+    p = m.products.select(F.col("id").alias("product_id"))
+    return p.join(per_product, "product_id", "left").select(
+        "product_id",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("items"),
+        F.coalesce("q", F.lit(0)).cast(SUM_MONEY).alias("quantity"),
+        F.coalesce("r", F.lit(0)).cast(SUM_MONEY).alias("revenue"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(n) for c, n in (
+            ("same", "same_product_items"), ("other", "other_product_items"), ("orphan", "orphan_items"))])
+
+
 # Jobs over a snapshot folder.
 
 def farmer_stats_job(spark: SparkSession, path: str) -> DataFrame:
@@ -382,3 +408,7 @@ def profiles_with_stats_job(spark: SparkSession, path: str) -> DataFrame:
 
 def districts_with_stats_job(spark: SparkSession, path: str) -> DataFrame:
     return districts_with_stats(load_market(spark, path))
+
+
+def order_items_by_product_job(spark: SparkSession, path: str) -> DataFrame:
+    return order_items_by_product(load_market(spark, path))

@@ -30,6 +30,7 @@ CASES = [
     (R.product_report, Q.PRODUCT_REPORT_SQL),
     (R.order_report, Q.ORDER_REPORT_SQL),
     (R.profiles_with_stats, Q.PROFILES_WITH_STATS_SQL),
+    (R.order_items_by_product, Q.ORDER_ITEMS_BY_PRODUCT_SQL),
 ]
 
 
@@ -38,6 +39,12 @@ def test_report_matches_sql(spark, sf_dir, duck, fn, sql):
     assert_same(fn(load_market(spark, sf_dir)), duck, sql)
 
 
+def test_items_report_on_repeated_rows(spark, duck):
+    from tests.conftest import duck_views, scale_dir
+    path = scale_dir("odd")
+    assert_same(R.order_items_by_product(load_market(spark, path)), duck_views(path), Q.ORDER_ITEMS_BY_PRODUCT_SQL)
+
+
 def _ts(s):
     return dt.datetime.fromisoformat(s).replace(tzinfo=dt.timezone.utc)
 
