@@ -7,9 +7,11 @@ uploads: the content column is never read for rejected ones.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from haat.functions.columns import uuid_from
 from haat.session import work_dir
 from haat.sources.tables import Market, load_market
 
+# The decoding code travels with each task, so executors need only pyarrow and numpy.
+cloudpickle.register_pickle_by_value(png)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_UPLOAD_BYTES = 10 * 1024 * 1024
 MAX_WIDTH, MAX_HEIGHT = 800, 600
 IMAGES_PER_BATCH = 16
