@@ -9,7 +9,7 @@ which earlier requests were accepted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haat.functions.columns import is_true
@@ -54,22 +54,6 @@ def actor_code(roles: tuple[str, ...] | None = None) -> Column:
     return code
 
 
-def first_code(*steps: tuple[Column, str]) -> Column:
-    """The code of the first failing step, else OK."""
-    out = None
-    for failing, code in steps:
-        out = F.when(failing, F.lit(code)) if out is None else out.when(failing, F.lit(code))
-    return out.otherwise(F.lit("OK"))
-
-
-def chain(base: Column, *steps: tuple[Column, str]) -> Column:
-    """Continue a ``when`` chain that may already have produced a code."""
-    out = base
-    for failing, code in steps:
-        out = out.when(failing, F.lit(code))
-    return out.otherwise(F.lit("OK"))
-
-
 def before(a_ts: str, a_id: str, b_ts: str = "ts", b_id: str = "request_id") -> Column:
     """``(a_ts, a_id) < (b_ts, b_id)`` in request order."""
     return (F.col(a_ts) < F.col(b_ts)) | ((F.col(a_ts) == F.col(b_ts)) & (F.col(a_id) < F.col(b_id)))
@@ -133,7 +117,3 @@ def first_per(df: DataFrame, key: str, name: str = "is_first") -> DataFrame:
     firsts = df.groupBy(F.col(key).alias("__fk")).agg(F.min(F.struct(*ORDER)).alias("__first"))
     j = df.join(firsts, F.col(key) == F.col("__fk"), "left")
     return j.withColumn(name, F.coalesce(F.struct(*ORDER) == F.col("__first"), F.lit(False))).drop("__fk", "__first")
-
-
-def ordered_window(key: str) -> Window:
-    return Window.partitionBy(key).orderBy(*ORDER)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,12 +60,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/haat-{name}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for paths handed to local tools."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
