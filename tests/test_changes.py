@@ -337,7 +337,7 @@ def test_registrations_claim_ids_and_phones_in_order(spark):
     from haat.sources.tables import API_REQUESTS, DISTRICTS, USERS, Market
 
     D = "dddddddd-0000-0000-0000-00000000000d"
-    U1, U2 = "11111111-0000-0000-0000-000000000001", "22222222-0000-0000-0000-000000000002"
+    FIRST_USER, SECOND_USER = "11111111-0000-0000-0000-000000000001", "22222222-0000-0000-0000-000000000002"
 
     def body(phone):
         return json.dumps({"phone": phone, "token": "123456",
@@ -347,10 +347,10 @@ def test_registrations_claim_ids_and_phones_in_order(spark):
         return dt.datetime(2026, 1, 1, 0, minute, tzinfo=dt.timezone.utc)
 
     log = spark.createDataFrame([
-        (1, at(1), at(1), "x", U1, "POST", "/api/v1/auth/verify-otp", body("01711111111")),
-        (2, at(2), at(2), "x", U2, "POST", "/api/v1/auth/verify-otp", body("+8801711111111")),
-        (3, at(3), at(3), "x", U2, "POST", "/api/v1/auth/verify-otp", body("01722222222")),
-        (4, at(4), at(4), "x", U1, "POST", "/api/v1/auth/verify-otp", body("01733333333")),
+        (1, at(1), at(1), "x", FIRST_USER, "POST", "/api/v1/auth/verify-otp", body("01711111111")),
+        (2, at(2), at(2), "x", SECOND_USER, "POST", "/api/v1/auth/verify-otp", body("+8801711111111")),
+        (3, at(3), at(3), "x", SECOND_USER, "POST", "/api/v1/auth/verify-otp", body("01722222222")),
+        (4, at(4), at(4), "x", FIRST_USER, "POST", "/api/v1/auth/verify-otp", body("01733333333")),
         (5, at(5), at(5), "x", None, "POST", "/api/v1/auth/verify-otp", body("01744444444")),
     ], API_REQUESTS)
     m = Market(spark, users=spark.createDataFrame([], USERS),
@@ -359,4 +359,4 @@ def test_registrations_claim_ids_and_phones_in_order(spark):
     assert [r.code for r in outcomes.orderBy("request_id").collect()] == [
         "OK", "USER_CREATE_FAILED", "OK", "OK", "AUTH_FAILED"]
     assert sorted((r.id, r.phone, r.language) for r in users.collect()) == [
-        (U1, "+8801711111111", "bn"), (U2, "+8801722222222", "bn")]
+        (FIRST_USER, "+8801711111111", "bn"), (SECOND_USER, "+8801722222222", "bn")]
