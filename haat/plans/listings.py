@@ -312,16 +312,34 @@ def _trigrams(text: Column) -> Column:
         F.array())
 
 
+# Price buckets double per step; -1 holds zero, negative and missing prices.
+TOP_PRICE_BUCKET = 40
+
+
+def _price_bucket(price: Column) -> Column:
+    return F.when(price > 0, F.greatest(F.floor(F.log2(price)) + 8, F.lit(0))).otherwise(F.lit(-1)).cast("int")
+
+
+def _bucket_range(lo: Column, hi: Column) -> Column:
+    """Every bucket a price in ``[lo, hi]`` can fall into (a few dozen at most)."""
+    first = F.when(lo.isNull() | (lo <= 0), F.lit(-1)).otherwise(_price_bucket(lo))
+    last = F.when(hi.isNull(), F.lit(TOP_PRICE_BUCKET)).otherwise(_price_bucket(hi))
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+
+
 def _specs_by_keys(products: DataFrame, specs: DataFrame) -> DataFrame:
-    """Products meet specs on the equality keys they filter on (any subset of three)."""
+    """Products meet specs on the equality keys they filter on (any subset of three)
+    and on the price buckets the spec's range covers."""
     any_key = F.lit(ANY_KEY)
     p = products.withColumn("k", F.explode(F.array(*[
         F.struct(d.alias("kd"), f.alias("kf"), c.alias("kc"))
         for d in (F.col("district_id"), any_key) for f in (F.col("farmer_id"), any_key)
-        for c in (F.col("category"), any_key)]))).select("*", "k.*").drop("k")
+        for c in (F.col("category"), any_key)]))).select("*", "k.*").drop("k").withColumn(
+        "kb", _price_bucket(F.col("price")))
     s = specs.select("*", F.coalesce("f_district", any_key).alias("kd"), F.coalesce("f_farmer", any_key).alias("kf"),
-                     F.coalesce("f_category", any_key).alias("kc"))
-    return p.join(s, ["kd", "kf", "kc"]).drop("kd", "kf", "kc", "tri")
+                     F.coalesce("f_category", any_key).alias("kc"),
+                     F.explode(_bucket_range(F.col("f_lo"), F.col("f_hi"))).alias("kb"))
+    return p.join(s, ["kd", "kf", "kc", "kb"]).drop("kd", "kf", "kc", "kb", "tri")
 
 
 def _specs_by_trigram(products: DataFrame, specs: DataFrame) -> DataFrame:

@@ -162,3 +162,27 @@ def test_district_product_pages_match_request_by_request(spark, sf_dir, duck):
             f"SELECT id FROM products WHERE is_active AND district_id = ? ORDER BY {by} {direction}, id "
             f"LIMIT {limit} OFFSET {(page_no - 1) * limit}", [district]).fetchall()]
         assert [p for _, p, _ in rows] == want, path
+
+
+def test_catalog_requests_with_price_ranges(spark):
+    """Made-up price-range requests, edges and empty ranges included."""
+    import datetime as dt
+
+    from haat.sources.requests import parse_requests
+    from haat.sources.tables import API_REQUESTS
+    from tests.conftest import scale_dir
+
+    m = load_market(spark, scale_dir("sf0.01"))
+    ranges = [("0", "10"), ("50.00", "500.00"), ("", "1"), ("1000", ""), ("300", "100"), ("-5", "0.5"),
+              ("127.99", "128.01"), ("0.01", "99999999.99")]
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    log = spark.createDataFrame(
+        [(i, at, at, "c", None, "GET", f"/api/v1/products?min_price={lo}&max_price={hi}&sort_by=price&limit=100",
+          None) for i, (lo, hi) in enumerate(ranges)], API_REQUESTS)
+    got = {}
+    for r in L.catalog_requests(m, parse_requests(log)).collect():
+        got.setdefault(r.request_id, []).append((r.position, r.product_id))
+    for i, (lo, hi) in enumerate(ranges):
+        want = [x.product_id for x in L.catalog(m, min_price=lo or None, max_price=hi or None, sort_by="price",
+                                                limit=100).orderBy("position").collect()]
+        assert [p for _, p in sorted(got.get(i, []))] == want, (lo, hi)
