@@ -34,6 +34,12 @@ def stream_rate_limit(spark: SparkSession, source: str, out: str, window: str =
     arrival. When the bounded input is exhausted, windows still open in the
     checkpointed state are final as well and are read from the state store.
     """
+    run_rate_limit(spark, source, out, window)
+    return finish_rate_limit(spark, out, limit)
+
+
+def run_rate_limit(spark: SparkSession, source: str, out: str, window: str = WINDOW) -> None:
+    """Process whatever has landed in ``source``; resumes from the checkpoint under ``out``."""
     stream = not_late(arrival_stream(spark, source)).withWatermark("ts", LATENESS)
     counts = (stream.dropDuplicatesWithinWatermark(["request_id"])
               .groupBy(F.window("ts", window), "client").count())
@@ -41,7 +47,6 @@ def stream_rate_limit(spark: SparkSession, source: str, out: str, window: str =
              .option("checkpointLocation", f"{out}/checkpoint").start())
     query.processAllAvailable()
     query.stop()
-    return finish_rate_limit(spark, out, limit)
 
 
 def finish_rate_limit(spark: SparkSession, out: str, limit: int = LIMIT) -> DataFrame:
