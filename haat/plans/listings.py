@@ -270,11 +270,11 @@ def catalog_requests(m: Market, requests: DataFrame) -> DataFrame:
         page_no.alias("page"), limit.alias("limit"), (page_ok & limit_ok & prices_ok).alias("ok"))
     spec_cols = ["f_district", "f_farmer", "f_category", "f_search", "f_lo", "f_hi", "f_sort", "f_asc"]
     valid = _spec_requests(r.filter("ok"), spec_cols).checkpoint(eager=True)
-    specs = valid.select("spec", *spec_cols).distinct().withColumn("tri", search_trigram("f_search"))
+    specs = valid.select("spec", *spec_cols).distinct().withColumn("tri", search_gram("f_search")).checkpoint(eager=True)
     p = m.products.filter(holds("is_active")).select("id", "name", "description", "price", "district_id",
                                                      "farmer_id", "category", "created_at", "updated_at")
     cand = _specs_by_keys(p, specs.filter(F.col("tri").isNull())).unionByName(
-        _specs_by_trigram(p, specs.filter(F.col("tri").isNotNull())))
+        _specs_by_gram(p, specs.filter(F.col("tri").isNotNull())))
     search = F.col("f_search").isNull() | F.coalesce(
         F.expr(r"lower(name) like concat('%', replace(lower(f_search), '\\', '\\\\'), '%')"), F.lit(False)) | F.coalesce(
         F.expr(r"lower(description) like concat('%', replace(lower(f_search), '\\', '\\\\'), '%')"), F.lit(False))
@@ -295,20 +295,21 @@ def catalog_requests(m: Market, requests: DataFrame) -> DataFrame:
 ANY_KEY = "\u0000"
 
 
-def search_trigram(term: str) -> Column:
-    """A three-character piece every match of the search term must contain, or null.
+def search_gram(term: str) -> Column:
+    """A piece of up to three characters every match of the search term must contain.
 
-    Taken from the term's longest literal run (between ``%`` and ``_``
-    wildcards), lower-cased like the match itself.
+    Taken from the start of the term's longest literal run (between ``%`` and
+    ``_`` wildcards), lower-cased like the match itself; null for a term that is
+    all wildcards, which every product matches anyway.
     """
     runs = F.split(F.lower(F.col(term)), "[%_]")
     longest = F.get(F.array_sort(runs, lambda a, b: F.char_length(b) - F.char_length(a)), 0)
-    return F.when(F.char_length(longest) >= 3, F.substring(longest, 1, 3))
+    return F.when(F.char_length(longest) >= 1, F.substring(longest, 1, 3))
 
 
-def _trigrams(text: Column) -> Column:
-    n = F.char_length(text)
-    return F.when(n >= 3, F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.substring(text, i, 3))).otherwise(
+def _grams(text: Column, n: int) -> Column:
+    size = F.char_length(text)
+    return F.when(size >= n, F.transform(F.sequence(F.lit(1), size - (n - 1)), lambda i: F.substring(text, i, n))).otherwise(
         F.array())
 
 
@@ -342,13 +343,17 @@ def _specs_by_keys(products: DataFrame, specs: DataFrame) -> DataFrame:
     return p.join(s, ["kd", "kf", "kc", "kb"]).drop("kd", "kf", "kc", "kb", "tri")
 
 
-def _specs_by_trigram(products: DataFrame, specs: DataFrame) -> DataFrame:
-    """Products meet search specs on a trigram of the term, emitted only when some spec needs it."""
+def _specs_by_gram(products: DataFrame, specs: DataFrame) -> DataFrame:
+    """Products meet search specs on a piece of the term, emitted only when some spec needs it."""
     needed = specs.select("tri").distinct()
-    grams = products.select("id", F.explode(F.array_distinct(F.concat(
-        _trigrams(F.lower(F.coalesce("name", F.lit("")))),
-        _trigrams(F.lower(F.coalesce("description", F.lit(""))))))).alias("tri"))
-    # The needed set has one entry per distinct search term at most.
+    # Gram lengths in use: one to three, so at most three numbers reach the driver.
+    lengths = sorted(r.n for r in needed.select(F.char_length("tri").alias("n")).distinct().collect())
+    if not lengths:
+        return _specs_by_keys(products, specs.limit(0))
+    texts = [F.lower(F.coalesce("name", F.lit(""))), F.lower(F.coalesce("description", F.lit("")))]
+    pieces = F.array_distinct(F.concat(*[_grams(t, n) for n in lengths for t in texts]))
+    grams = products.select("id", F.explode(pieces).alias("tri"))
+    # The needed set has at most one entry per distinct search term.
     hits = grams.join(F.broadcast(needed), "tri", "left_semi").distinct()
     return hits.join(specs, "tri").drop("tri").join(products, "id")
 
