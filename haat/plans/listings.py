@@ -308,9 +308,8 @@ def search_gram(term: str) -> Column:
 
 
 def _grams(text: Column, n: int) -> Column:
-    size = F.char_length(text)
-    return F.when(size >= n, F.transform(F.sequence(F.lit(1), size - (n - 1)), lambda i: F.substring(text, i, n))).otherwise(
-        F.array())
+    """Every run of ``n`` consecutive characters (overlapping matches of a look-ahead)."""
+    return F.regexp_extract_all(text, F.lit("(?s)(?=(.{%d}))" % n), 1)
 
 
 # Price buckets double per step; -1 holds zero, negative and missing prices.
@@ -353,8 +352,9 @@ def _specs_by_gram(products: DataFrame, specs: DataFrame) -> DataFrame:
     texts = [F.lower(F.coalesce("name", F.lit(""))), F.lower(F.coalesce("description", F.lit("")))]
     pieces = F.array_distinct(F.concat(*[_grams(t, n) for n in lengths for t in texts]))
     grams = products.select("id", F.explode(pieces).alias("tri"))
-    # The needed set has at most one entry per distinct search term.
-    hits = grams.join(F.broadcast(needed), "tri", "left_semi").distinct()
+    # The needed set has at most one entry per distinct search term; pieces are
+    # already distinct per product, so the hits need no further de-duplication.
+    hits = grams.join(F.broadcast(needed), "tri", "left_semi")
     return hits.join(specs, "tri").drop("tri").join(products, "id")
 
 
