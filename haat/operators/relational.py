@@ -88,9 +88,9 @@ def rank_within(df: DataFrame, keys: list[str], order: list[str], name: str = "p
     partition plus the group's row counts in earlier partitions.
     """
     spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = keys + order
-    tagged = df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols).withColumn(
+    # No fixed count: adaptive execution sizes the range partitions to the data.
+    tagged = df.repartitionByRange(*cols).sortWithinPartitions(*cols).withColumn(
         "__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
     # Physical ids: materialise once so both uses agree, also after a retry.
     checkpoint_root(spark)
@@ -112,9 +112,9 @@ def running_sum_within(df: DataFrame, keys: list[str], order: list[str], value:
     several range partitions and stitched together with per-partition totals.
     """
     spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = keys + order
-    tagged = df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols).withColumn(
+    # No fixed count: adaptive execution sizes the range partitions to the data.
+    tagged = df.repartitionByRange(*cols).sortWithinPartitions(*cols).withColumn(
         "__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
     checkpoint_root(spark)
     tagged = tagged.checkpoint(eager=True)
@@ -137,9 +137,9 @@ def running_last_within(df: DataFrame, keys: list[str], order: list[str], value:
     of the group's earlier partitions.
     """
     spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = keys + order
-    tagged = df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols).withColumn(
+    # No fixed count: adaptive execution sizes the range partitions to the data.
+    tagged = df.repartitionByRange(*cols).sortWithinPartitions(*cols).withColumn(
         "__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
     checkpoint_root(spark)
     tagged = tagged.checkpoint(eager=True)
