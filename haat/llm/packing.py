@@ -10,14 +10,17 @@ counts allow. The pieces then find their place by their rank within their length
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from haat.llm.text import WordMemo, map_rows, read_table, written
 
@@ -66,6 +69,44 @@ def plan_bins(counts: dict[int, int], size: int) -> list[tuple[Counter, int]]:
     return plan
 
 
+LATIN = "".join(map(chr, range(0x250)))
+
+
+def split_stem(word: str) -> tuple[str, str]:
+    """The Latin letters that a word consists of, in lower case, and the punctuation after them.
+
+    The tokenizer lower-cases letters and never merges them with punctuation, so
+    the parts' ids make up the word's, and far fewer parts than words differ. A
+    word of any other kind has no stem and is all rest.
+    """
+    stem = word.rstrip(string.punctuation)
+    plain = stem.isalpha() and stem.lower().isalpha() and max(stem + stem.lower()) <= LATIN[-1]
+    return (stem.lower(), word[len(stem):]) if plain else ("", word)
+
+
+@lru_cache(maxsize=1)
+def word_ids(stored: str) -> WordMemo:
+    """Ids of words as little-endian bytes, remembered by a worker from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(stored)
+    # Stems need neither normalizing nor splitting: their letters go to the merges as the bytes' stand-ins.
+    letters = ByteLevel(add_prefix_space=False, use_regex=False)
+    stand_ins = {ord(letter): letters.pre_tokenize_str(letter)[0][0] for letter in LATIN if letter.isalpha()}
+    merge = tokenizer.model.tokenize
+    stems = WordMemo(lambda texts: [np.array([token.id for token in merge(text.translate(stand_ins))], "<u4").tobytes()
+                                    for text in texts])
+    rests = WordMemo(lambda texts: [np.array(found.ids, "<u4").tobytes()
+                                    for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def encode(words: list[str]) -> list[bytes]:
+        pairs = [split_stem(word) for word in words]
+        stems.learn({stem for stem, _ in pairs})
+        rests.learn({rest for _, rest in pairs})
+        return [stems[stem] + rests[rest] for stem, rest in pairs]
+
+    return WordMemo(encode)
+
+
 def tokenize(df: DataFrame, tokenizer_file: str, size: int = SEQUENCE_LENGTH, end_id: int = END_ID) -> DataFrame:
     """Token pieces of every document: its ids and ``end_id``, cut only where longer than ``size``.
 
@@ -78,11 +119,8 @@ def tokenize(df: DataFrame, tokenizer_file: str, size: int = SEQUENCE_LENGTH, en
         stored = file.read()
 
     def start():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(stored)
-        memo = WordMemo(lambda words: [np.array(found.ids, "<u4").tobytes()
-                                       for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
-        task, seen, end = TaskContext.get().partitionId(), Counter(), np.array([end_id], "<u4").tobytes()
+        memo, end = word_ids(stored), np.array([end_id], "<u4").tobytes()
+        task, seen = TaskContext.get().partitionId(), Counter()
 
         def work(rows):
             texts = [(row["text"] or "").replace("\n", " ").split(" ") for row in rows]

@@ -87,7 +87,7 @@ class WordMemo(dict):
     stays bounded however many different words a corpus has.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], limit: int = 4_000_000):
+    def __init__(self, encode: Callable[[list[str]], list], limit: int = 8_000_000):
         super().__init__()
         self.encode, self.limit, self.held = encode, limit, 0
 

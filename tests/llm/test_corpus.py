@@ -143,12 +143,18 @@ def test_packing_round_trip(docs):
 
 def test_word_memo_equals_whole_texts():
     tokenizer, draw = Tokenizer.from_file(WORD_FILE), random.Random(29)
-    parts = ["don't", " ", "\n", "\u0301", "e", "É", "12", "<|endoftext|>", "\u3000", "\x1c", "\t", "Σ", "ﬁ", "!?", "ß", "\x85"]
+    memo = packing.word_ids(tokenizer.to_str())
+    parts = ["don't", " ", "\n", "\u0301", "e", "É", "12", "<|endoftext|>", "\u3000", "\x1c", "\t", "Σ", "ﬁ", "!?", "ß", "\x85", "İ", "Dog", "...", ",", "'s"]
     for _ in range(2_000):
         text = "".join(draw.choices(parts, k=draw.randint(1, 15)))
         words = text.replace("\n", " ").split(" ")
-        apart = [i for word in words for i in tokenizer.encode(word, add_special_tokens=False).ids]
+        memo.learn(set(words))
+        apart = np.frombuffer(b"".join(map(memo.__getitem__, words)), "<u4").tolist()
         assert apart == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    for letter in filter(str.isalpha, packing.LATIN):
+        memo.learn({f"a{letter}b."})
+        assert np.frombuffer(memo[f"a{letter}b."], "<u4").tolist() == tokenizer.encode(
+            f"a{letter}b.", add_special_tokens=False).ids
 
 
 def test_fullest_combination_is_found():
