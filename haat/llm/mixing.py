@@ -105,7 +105,7 @@ def plan_mix(docs: DataFrame, schedules: DataFrame | None = None, most_repeats:
         F.sequence(F.lit(0), F.least(copies, F.lit(most_repeats)).cast("int") - 1),
         lambda k: due_time(F.col("segments"), demand(k)))).otherwise(F.array().cast("array<double>"))
     return joined.select("doc_id", "source", "size", "source_size", "target", "draw", times.alias("times")).orderBy(
-        F.array_min("times").asc_nulls_last())
+        F.array_min("times").asc_nulls_last(), "draw")
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
