@@ -35,8 +35,8 @@ def rank_specs(candidates: DataFrame, order: list[Column], bound: int) -> DataFr
 
 
 def max_rank(requests: DataFrame) -> int:
-    """The deepest row any request asks for: one scalar aggregate."""
-    row = requests.agg(F.max(F.col("page") * F.col("limit")).alias("k")).collect()[0]
+    """The deepest row any request asks for; a page too deep for a number lies past every end."""
+    row = requests.agg(F.max(F.try_multiply("page", "limit")).alias("k")).collect()[0]
     return int(row.k or 0)
 
 

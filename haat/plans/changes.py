@@ -25,7 +25,6 @@ from haat.session import checkpoint_root, work_dir
 from haat.sources.requests import is_object, load_requests
 from haat.sources.tables import DISTRICTS, USERS, Market, load_market, read_table
 
-MAX_ROUNDS = 64
 # Largest value a decimal(10,2) column holds.
 MONEY_MAX = "99999999.99"
 # Column defaults of a new product.
@@ -142,7 +141,7 @@ def _registration_rounds(cands: DataFrame) -> DataFrame:
     is the earliest remaining one for both its id and its phone."""
     accepted = []
     open_ = cands.select("request_id", "ts", "user_id", "phone_n")
-    for _ in range(MAX_ROUNDS):
+    while True:
         open_ = open_.checkpoint(eager=True)
         if open_.isEmpty():
             break
@@ -311,7 +310,7 @@ def change_districts(m: Market, requests: DataFrame) -> tuple[DataFrame, DataFra
     return out.select("request_id", "user_id", "code", "district_after"), after
 
 
-def set_users_active(m: Market, requests: DataFrame, max_rounds: int = 16) -> tuple[DataFrame, DataFrame]:
+def set_users_active(m: Market, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Self deactivations and admin (de)activations; a deactivated actor is locked out.
 
     Whether an actor is active at a request depends on earlier accepted
@@ -337,7 +336,7 @@ def set_users_active(m: Market, requests: DataFrame, max_rounds: int = 16) -> tu
     changes = r.limit(0).select("user_id", "ts", "request_id", F.col("new_active").alias("is_active"))
     coded = None
     previous = None
-    for _ in range(max_rounds):
+    while True:
         # The actor's state just before the request: changes strictly earlier.
         j = value_as_of(r.withColumn("__actor", F.col("actor_id")), changes.withColumnRenamed("user_id", "__actor"),
                         "__actor", "is_active", initial.withColumnRenamed("user_id", "__actor"), "actor_active",
