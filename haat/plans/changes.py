@@ -376,13 +376,23 @@ def delete_users(m: Market, requests: DataFrame) -> tuple[DataFrame, dict[str, D
     blocked = m.products.join(referenced, m.products["id"] == referenced["product_id"], "left_semi").select(
         F.col("farmer_id").alias("user_id")).distinct().withColumn("blocked", F.lit(True))
     r = r.join(target, "user_id", "left").join(owned, "user_id", "left").join(blocked, "user_id", "left")
-    r = r.withColumn("gate", actor_code(("admin",)))
-    passed = first_per(r.filter(F.col("gate").isNull()), "user_id").select("request_id", "is_first")
-    r = r.join(passed, "request_id", "left")
+    asked = r.withColumn("own_gate", actor_code(("admin",))).checkpoint(eager=True)
     code = (F.when(F.col("gate").isNotNull(), F.col("gate")).when(F.col("target_found").isNull(), "USER_NOT_FOUND")
             .when((F.col("target_role") == "farmer") & (F.col("n_products") > 0), "HAS_RELATED_DATA")
             .when(F.col("blocked").isNotNull(), "DELETE_FAILED").when(F.col("is_first"), "OK").otherwise("USER_NOT_FOUND"))
-    r = r.withColumn("code", code)
+    # An admin deleted earlier can no longer delete; what that undoes is judged again until nothing changes.
+    late = asked.limit(0).select("request_id")
+    while True:
+        r = asked.join(late.withColumn("actor_gone", F.lit(True)), "request_id", "left").withColumn(
+            "gate", F.when(F.col("actor_gone"), "USER_NOT_FOUND").otherwise(F.col("own_gate")))
+        passed = first_per(r.filter(F.col("gate").isNull()), "user_id").select("request_id", "is_first")
+        r = r.join(passed, "request_id", "left").withColumn("code", code).checkpoint(eager=True)
+        gone_at = r.filter(F.col("code") == "OK").select(F.col("user_id").alias("actor_id"), F.struct(*ORDER).alias("gone_at"))
+        found = r.join(gone_at, "actor_id").filter(F.struct(*ORDER) > F.col("gone_at")).select("request_id").checkpoint(
+            eager=True)
+        if found.exceptAll(late).isEmpty() and late.exceptAll(found).isEmpty():
+            break
+        late = found
     gone = r.filter(F.col("code") == "OK").select(F.col("user_id").alias("id")).distinct()
     users = m.users.join(gone, "id", "left_anti")
     gone_products = m.products.join(gone.withColumnRenamed("id", "farmer_id"), "farmer_id", "left_semi")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from haat.functions import body as B
 from haat.functions.columns import ROLES
 from haat.plans import changes as C
 from haat.plans import changes as C_
-from haat.sources.requests import load_requests
-from haat.sources.tables import load_market
+from haat.sources.requests import load_requests, parse_requests
+from haat.sources.tables import API_REQUESTS, ORDER_ITEMS, ORDERS, PRODUCTS, USERS, Market, load_market
 from tests import serial_model as S
 from tests.conftest import duck_views, scale_dir
 
@@ -236,6 +238,8 @@ def test_delete_users(snap, duck, inputs):
     want = {}
     for r in S.requests_of(duck, "DELETE", rf"/api/v1/admin/users/({ID})"):
         code = S.actor_code(snap["users"], r["actor_id"], ("admin",))
+        if r["actor_id"] in snap["users"] and r["actor_id"] not in live:
+            code = "USER_NOT_FOUND"
         uid = r["target"]
         if code is None:
             own = owners.get(uid, [])
@@ -298,6 +302,21 @@ def test_seed_districts_ids_are_a_function_of_the_name(spark):
     assert all(again[r.name] == r.id and S.UUID.fullmatch(r.id) for r in rows)
 
 
+def test_a_deleted_admin_deletes_nobody(spark):
+    ids = {name: f"{i}" * 8 + "-1111-1111-1111-111111111111" for i, name in enumerate("abcd", start=1)}
+    users = spark.createDataFrame([
+        (i, name, None, "admin", None, None, None, None, None, True, None, None) for name, i in ids.items()], USERS)
+    log = spark.createDataFrame([
+        (n, at, at, "x", ids[who], "DELETE", f"/api/v1/admin/users/{ids[whom]}", None)
+        for n, (who, whom) in enumerate(["ab", "bc", "cd", "dd"], start=1)
+        for at in [dt.datetime(2026, 1, 1, 0, n, tzinfo=dt.timezone.utc)]], API_REQUESTS)
+    empty = {"products": PRODUCTS, "market_orders": ORDERS, "order_items": ORDER_ITEMS}
+    m = Market(spark, users=users, **{name: spark.createDataFrame([], schema) for name, schema in empty.items()})
+    got, tables, _ = C.delete_users(m, parse_requests(log))
+    assert [r.code for r in got.orderBy("request_id").collect()] == ["OK", "USER_NOT_FOUND", "OK", "USER_NOT_FOUND"]
+    assert {r.name for r in tables["users"].collect()} == {"a", "c"}
+
+
 def test_deactivation_chain_locks_out_later_requests(spark):
     """Made-up users and requests: each code depends on the fate of an earlier one."""
     import datetime as dt
