@@ -354,7 +354,7 @@ def _specs_by_gram(products: DataFrame, specs: DataFrame) -> DataFrame:
     grams = products.select("id", F.explode(pieces).alias("tri"))
     # The needed set has at most one entry per distinct search term; pieces are
     # already distinct per product, so the hits need no further de-duplication.
-    hits = grams.join(F.broadcast(needed), "tri", "left_semi")
+    hits = grams.join(needed, "tri", "left_semi")
     return hits.join(specs, "tri").drop("tri").join(products, "id")
 
 

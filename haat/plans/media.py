@@ -88,9 +88,9 @@ def resize_images(m: Market) -> DataFrame:
     return admitted(m).select("upload_id", "content").mapInArrow(_measure, RESIZED_SCHEMA)
 
 
-def route_images(m: Market, base_url: str = PUBLIC_BASE_URL) -> DataFrame:
-    """Folder, object path and public URL of every admitted upload."""
-    a = admitted(m).select("upload_id", folder_for("image_type", "role").alias("folder"))
+def route_images(m: Market, base_url: str = PUBLIC_BASE_URL, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Folder, object path and public URL of every admitted upload, with the ``carried`` upload columns."""
+    a = admitted(m).select("upload_id", folder_for("image_type", "role").alias("folder"), *carried)
     path = F.concat(F.col("folder"), F.lit("/"), uuid_from(F.lit("upload"), F.col("upload_id")), F.lit(".jpg"))
     return a.withColumn("path", path).withColumn("url", F.concat(F.lit(base_url), F.col("path")))
 
@@ -149,10 +149,8 @@ def resize_images_job(spark: SparkSession, path: str) -> DataFrame:
 def route_images_job(spark: SparkSession, path: str) -> DataFrame:
     """Route admitted uploads and write their content partitioned by folder."""
     m = load_market(spark, path)
-    routed = route_images(m)
     out = work_dir(spark, "routed")
-    routed.join(admitted(m).select("upload_id", "content"), "upload_id").write.partitionBy("folder").parquet(
-        f"{out}/images")
+    route_images(m, carried=("content",)).write.partitionBy("folder").parquet(f"{out}/images")
     return spark.read.parquet(f"{out}/images").select("upload_id", "folder", "path", "url")
 
 
