@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from haat.functions.columns import is_true
 from haat.operators.relational import running_last_within
-from haat.session import checkpoint_root
+from haat.session import work_dir
 from haat.sources.requests import body_variant, route
 from haat.sources.tables import Market
 
@@ -22,26 +22,39 @@ ORDER = ["ts", "request_id"]
 
 
 def requests_of(requests: DataFrame, *routes: tuple[str, bool | None]) -> DataFrame:
-    """Requests of the given ``(action, with_target)`` routes with their parsed body.
-
-    The route's rows are materialised once (a reliable checkpoint), since an
-    operator reads them several times and the log itself is far larger.
-    """
+    """Requests of the given ``(action, with_target)`` routes with their parsed body."""
     out = route_subset(requests, *routes)
     return out.withColumn("v", body_variant("body"))
 
 
 def route_subset(requests: DataFrame, *routes: tuple[str, bool | None]) -> DataFrame:
+    """Requests of the given ``(action, with_target)`` routes, stored once.
+
+    An operator reads them several times and the log itself is far larger. Being
+    files, they also have a known size, by which joins with them are planned.
+    """
     out = None
     for action, with_target in routes:
         part = route(requests, action, with_target)
         out = part if out is None else out.unionByName(part)
-    checkpoint_root(out.sparkSession)
-    return out.checkpoint(eager=True)
+    spark = out.sparkSession
+    folder = work_dir(spark, "requests")
+    out.write.parquet(folder)
+    return spark.read.schema(out.schema).parquet(folder)
+
+
+def requested(table: DataFrame, key: str, req: DataFrame, by: str) -> DataFrame:
+    """The rows of a table that some request refers to: ``table[key]`` occurs in ``req[by]``.
+
+    Cutting a large table before anything else is joined to it means that only
+    these rows are ever shuffled.
+    """
+    return table.join(req.select(F.col(by).alias(key)), key, "left_semi")
 
 
 def with_actor(m: Market, req: DataFrame) -> DataFrame:
-    users = m.users.select(F.col("id").alias("actor_id"), F.col("role").alias("actor_role"),
+    """Requests with the stored role and activity of their actor."""
+    users = requested(m.users, "id", req, "actor_id").select(F.col("id").alias("actor_id"), F.col("role").alias("actor_role"),
                            F.col("is_active").alias("actor_active"), F.lit(True).alias("actor_known"))
     return req.join(users, "actor_id", "left").withColumn("actor_known", F.coalesce("actor_known", F.lit(False)))
 

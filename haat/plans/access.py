@@ -7,10 +7,11 @@ along real keys, so no admin-times-table product is ever built.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haat.functions.columns import is_true
+from haat.operators.batch import requested, with_actor
 from haat.plans.media import folder_for
 from haat.plans.reports import one_row
 from haat.sources.requests import load_requests
@@ -30,14 +31,6 @@ ROLE_GATES = [
 ]
 
 
-def with_actor(m: Market, requests: DataFrame) -> DataFrame:
-    """Requests with the actor's stored role and activity attached."""
-    users = m.users.select(F.col("id").alias("actor_id"), F.col("role").alias("actor_role"),
-                           F.col("is_active").alias("actor_active"), F.lit(True).alias("actor_known"))
-    return requests.join(users, "actor_id", "left").withColumn(
-        "actor_known", F.coalesce(F.col("actor_known"), F.lit(False)))
-
-
 def resolve_actors(m: Market, requests: DataFrame) -> DataFrame:
     """Each request's actor and whether the actor may act at all."""
     r = with_actor(m, requests.select("request_id", "actor_id"))
@@ -86,7 +79,7 @@ def order_relations(m: Market) -> DataFrame:
     o = m.orders.select(F.col("id").alias("order_id"), "customer_id", "agent_id", "product_id").join(
         m.products.select(F.col("id").alias("product_id"), "farmer_id"), "product_id", "left")
     related = F.array_distinct(F.array_compact(F.array("customer_id", "agent_id", "farmer_id")))
-    return o.select("order_id", F.explode(related).alias("viewer_id")).distinct()
+    return o.select("order_id", F.explode(related).alias("viewer_id"))
 
 
 def visible_orders(m: Market) -> DataFrame:
@@ -98,7 +91,7 @@ def visible_orders(m: Market) -> DataFrame:
 def visible_order_items(m: Market) -> DataFrame:
     """Items whose parent order each non-admin user may see."""
     items = m.items.select(F.col("id").alias("item_id"), "order_id").distinct()
-    return visible_orders(m).join(items, "order_id").select("viewer_id", "item_id").distinct()
+    return visible_orders(m).join(items, "order_id").select("viewer_id", "item_id")
 
 
 def audit_roles(m: Market, requests: DataFrame) -> DataFrame:
@@ -149,19 +142,23 @@ def audit_writes(m: Market, requests: DataFrame) -> DataFrame:
     spark = requests.sparkSession
     routes = spark.createDataFrame([(a, t, o, k) for a, (t, o, k) in WRITE_ROUTES.items()],
                                    "action string, table_name string, operation string, target_kind string")
-    r = requests.filter(F.col("method") != "GET").join(F.broadcast(routes), "action")
-    r = with_actor(m, r).join(effective_role_of(m).withColumnRenamed("viewer_id", "actor_id"), "actor_id", "left")
+    r = with_actor(m, requests.filter(F.col("method") != "GET").join(F.broadcast(routes), "action"))
     r = r.filter(~((F.col("action") == "post_auth_verify_otp") & F.col("actor_known")))
     target = F.when(F.col("target_kind") == "actor", F.col("actor_id")).when(
         F.col("target_kind") == "path", F.col("target_id"))
-    r = r.withColumn("target", target)
-    admin = F.coalesce(F.col("effective_role"), F.lit("customer")) == ADMIN
-    users = m.users.select(F.col("id").alias("target"), F.lit(True).alias("user_exists"))
-    products = m.products.select(F.col("id").alias("target"), F.col("farmer_id").alias("product_owner"))
-    orders = order_relations(m).groupBy(F.col("order_id").alias("target")).agg(
-        F.collect_set("viewer_id").alias("order_parties"))
-    orders = m.orders.select(F.col("id").alias("target"), F.lit(True).alias("__order")).join(orders, "target", "left")
-    districts = m.districts.select(F.col("id").alias("target"), F.lit(True).alias("district_exists"))
+    r = r.select("request_id", "actor_id", "actor_role", "table_name", "operation", target.alias("target"))
+    admin = F.coalesce(F.col("actor_role"), F.lit("customer")) == ADMIN
+
+    def targets(table: DataFrame, *columns: Column) -> DataFrame:
+        """The rows that the log writes to, under the name ``target``."""
+        return requested(table, "id", r, "target").select(F.col("id").alias("target"), *columns)
+
+    users = targets(m.users, F.lit(True).alias("user_exists"))
+    products = targets(m.products, F.col("farmer_id").alias("product_owner"))
+    orders = targets(m.orders, "customer_id", "agent_id", "product_id", F.lit(True).alias("order_exists")).join(
+        m.products.select(F.col("id").alias("product_id"), "farmer_id"), "product_id", "left").select(
+        "target", "order_exists", F.array("customer_id", "agent_id", "farmer_id").alias("order_parties"))
+    districts = targets(m.districts, F.lit(True).alias("district_exists"))
     r = (r.join(users, "target", "left").join(products, "target", "left").join(orders, "target", "left")
          .join(districts, "target", "left"))
     t, op, me = F.col("table_name"), F.col("operation"), F.col("actor_id")
@@ -173,7 +170,7 @@ def audit_writes(m: Market, requests: DataFrame) -> DataFrame:
         .when(t == "products", F.col("product_owner").isNotNull() & ((F.col("product_owner") == me) | admin))
         .when((t == "market_orders") & (op == "insert"), F.lit(True))
         .when((t == "market_orders") & (op == "update"),
-              F.col("__order").isNotNull() & (admin | F.coalesce(F.array_contains("order_parties", me), F.lit(False))))
+              F.col("order_exists").isNotNull() & (admin | F.coalesce(F.array_contains("order_parties", me), F.lit(False))))
         .when((t == "market_orders") & (op == "delete"), F.lit(False))
         .when((t == "districts") & (op == "insert"), admin)
         .when(t == "districts", F.col("district_exists").isNotNull() & admin)

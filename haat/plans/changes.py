@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from haat.functions import body as B
 from haat.functions.columns import ROLES, is_true, normalize_phone, uuid_from
 from haat.operators.batch import (
-    ORDER, actor_code, first_per, patch, requests_of, value_as_of, with_actor,
+    ORDER, actor_code, first_per, patch, requested, requests_of, value_as_of, with_actor,
 )
-from haat.operators.relational import append
+from haat.operators.relational import append, running_last_within, running_sum_within
 from haat.plans.media import object_path
 from haat.session import checkpoint_root, work_dir
 from haat.sources.requests import is_object, load_requests
@@ -63,8 +63,8 @@ def create_products(m: Market, requests: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def _product_targets(m: Market, r: DataFrame) -> DataFrame:
-    p = m.products.select(F.col("id").alias("product_id"), F.col("farmer_id").alias("owner"),
-                          F.lit(True).alias("product_found"))
+    p = requested(m.products, "id", r, "target_id").select(
+        F.col("id").alias("product_id"), F.col("farmer_id").alias("owner"), F.lit(True).alias("product_found"))
     return r.withColumn("product_id", F.col("target_id")).join(p, "product_id", "left")
 
 
@@ -229,68 +229,104 @@ def update_profiles(m: Market, requests: DataFrame) -> tuple[DataFrame, DataFram
     return r.select("request_id", "user_id", "code"), patch(m.users, ok, "id", fields)
 
 
-USER_REQUIRED = ("id", "name", "phone", "role")
+USER_REQUIRED = ("id", "name", "role")
+
+
+def _edited_before(edits: DataFrame) -> DataFrame:
+    """Role and activity of each edit's actor and phone of its target, as accepted edits before it left them."""
+    watched = F.array(*(F.struct(F.lit(field).alias("field"), F.col(of).alias("of")) for field, of in (
+        ("role", "actor_id"), ("is_active", "actor_id"), ("phone", "user_id"))))
+    made = F.array(*(F.struct(F.lit(field).alias("field"), F.col("user_id").alias("of"), F.when(
+        F.col(f"set_{field}"), F.struct(F.col(f"new_{field}").cast("string").alias("x"))).alias("value"))
+        for field in ("role", "is_active", "phone")))
+    # An edit looks at what was there before its own change, so its probes sort first.
+    stream = edits.select(*ORDER, F.lit(0).alias("own"), F.inline(watched)).unionByName(
+        edits.filter("accepted").select(*ORDER, F.lit(1).alias("own"), F.inline(made)), allowMissingColumns=True)
+    last = running_last_within(stream.filter("of IS NOT NULL"), ["field", "of"], [*ORDER, "own"], "value", "last")
+    found = last.filter("own = 0").groupBy("request_id").agg(*(
+        F.max(F.when(F.col("field") == field, F.col("last"))).alias(f"last_{field}") for field in ("role", "is_active", "phone")))
+
+    def now(field: str, stored: str) -> Column:
+        return F.when(F.col(f"last_{field}").isNotNull(), F.col(f"last_{field}.x")).otherwise(F.col(stored))
+
+    return edits.join(found, "request_id", "left").withColumns({
+        "actor_role": now("role", "actor_role"), "actor_active": now("is_active", "actor_active").cast("boolean"),
+        "phone_before": now("phone", "stored_phone")}).drop("last_role", "last_is_active", "last_phone")
+
+
+def _judge_edits(edits: DataFrame, holders: DataFrame) -> DataFrame:
+    """Add ``code``, taking the edits marked ``accepted`` as the ones that took effect."""
+    r = _edited_before(edits).withColumn("phone", F.when(F.col("set_phone"), F.col("new_phone")).otherwise(F.col("phone_before")))
+    # How many users hold a phone at any time: a running sum over phones taken and given up.
+    moves = r.filter("accepted AND set_phone")
+    stream = r.select("phone", *ORDER, F.lit(0).alias("own"), F.lit(0).alias("change")).unionByName(
+        moves.select("phone", *ORDER, F.lit(1).alias("own"), F.lit(1).alias("change"))).unionByName(
+        moves.select(F.col("phone_before").alias("phone"), *ORDER, F.lit(1).alias("own"), F.lit(-1).alias("change")))
+    held = running_sum_within(stream.filter("phone IS NOT NULL"), ["phone"], [*ORDER, "own"], "change", "moved").filter(
+        "own = 0").join(holders, "phone", "left").select(
+        "request_id", (F.col("moved") + F.coalesce("holders", F.lit(0))).alias("held"))
+    repaired = r.filter("accepted").groupBy("user_id").agg(F.min(F.struct(*ORDER)).alias("repaired"))
+    r = r.join(held, "request_id", "left").join(repaired, "user_id", "left")
+    others = F.col("held") - F.when(F.col("phone") == F.col("phone_before"), 1).otherwise(0)
+    # An accepted edit leaves a row that keeps every constraint, so later ones need not repair it.
+    sound = F.col("covers") | F.coalesce(F.col("repaired") < F.struct(*ORDER), F.lit(False))
+    fine = F.col("possible") & sound & F.coalesce(others == 0, F.lit(False))
+    return r.withColumn("code", actor_code(("admin",)).when(~fine, "UPDATE_FAILED").otherwise("OK")).select(
+        *edits.columns, "code")
 
 
 def admin_update_users(m: Market, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Admin edits of any column of any user, refused when the result breaks a constraint."""
+    """Admin edits of any column of any user, refused when the result breaks a constraint.
+
+    Edits can demote or deactivate an admin, and take or free a phone, which
+    decides later edits. Codes are therefore judged again with the edits that
+    they accept until none changes; an edit is right once those before it are.
+    Ids in later paths refer to users as stored, also where an edit changes an id.
+    """
     r = with_actor(m, requests_of(requests, ("put_admin_users", True))).withColumn("user_id", F.col("target_id"))
     v = F.col("v")
     cols = [f.name for f in USERS.fields]
-    keys = F.json_object_keys("body")
-    r = r.withColumn("keys", keys).select(
+    r = r.withColumn("keys", F.json_object_keys("body")).select(
         "*", *[F.coalesce(F.array_contains("keys", c), F.lit(False)).alias(f"set_{c}") for c in cols],
         *[F.try_variant_get(v, f"$.{c}", USERS[c].dataType.simpleString()).alias(f"new_{c}") for c in cols])
-    unknown = F.coalesce(F.exists(F.coalesce("keys", F.array()), lambda k: ~k.isin(*cols)), F.lit(False))
-    cast_failed = F.lit(False)
+    impossible = F.coalesce(F.exists(F.coalesce("keys", F.array()), lambda k: ~k.isin(*cols)), F.lit(False))
     for c in cols:
-        cast_failed = cast_failed | (F.col(f"set_{c}") & F.col(f"new_{c}").isNull() & ~B.is_null(v, c))
-    districts = m.districts.select(F.col("id").alias("__d"), F.lit(True).alias("__dk"))
+        impossible = impossible | (F.col(f"set_{c}") & F.col(f"new_{c}").isNull() & ~B.is_null(v, c))
+
+    def bad(c: str, value: Column, district_known: Column) -> Column:
+        out = value.isNull() if c in USER_REQUIRED else value.isNotNull() & district_known.isNull()
+        return out | F.coalesce(~value.isin(*ROLES), F.lit(False)) if c == "role" else out
 
-    def bad(c: str, value: Column, known: Column | None = None) -> Column:
-        out = F.lit(False)
-        if c in USER_REQUIRED:
-            out = out | value.isNull()
-        if c == "role":
-            out = out | F.coalesce(~value.isin(*ROLES), F.lit(False))
-        if c == "district_id" and known is not None:
-            out = out | (value.isNotNull() & known.isNull())
-        return out
-
-    checked = list(USER_REQUIRED) + ["district_id"]
-    u = m.users.join(districts, F.col("district_id") == F.col("__d"), "left").select(
-        F.col("id").alias("user_id"), F.lit(True).alias("user_found"),
-        *[bad(c, F.col(c), F.col("__dk")).alias(f"orig_bad_{c}") for c in checked])
-    r = r.join(u, "user_id", "left").join(districts.withColumnRenamed("__dk", "__new_dk"),
-                                          F.col("new_district_id") == F.col("__d"), "left").drop("__d")
-    phones = m.users.filter(F.col("phone").isNotNull()).select(F.col("phone").alias("new_phone"),
-                                                               F.col("id").alias("__holder"))
-    dup = r.filter(F.col("set_phone")).join(phones, "new_phone").filter(F.col("__holder") != F.col("user_id")).select(
-        "request_id").distinct().withColumn("dup_phone", F.lit(True))
-    r = r.join(dup, "request_id", "left")
-    own_bad = F.col("dup_phone").isNotNull()
+    districts = m.districts.select(F.col("id").alias("__d"), F.lit(True).alias("__dk"))
+    u = requested(m.users, "id", r, "user_id").join(districts, F.col("district_id") == F.col("__d"), "left").select(
+        F.col("id").alias("user_id"), F.lit(True).alias("user_found"), F.col("phone").alias("stored_phone"),
+        *[bad(c, F.col(c), F.col("__dk")).alias(f"stored_bad_{c}") for c in (*USER_REQUIRED, "district_id")])
+    r = r.join(u, "user_id", "left").join(districts, F.col("new_district_id") == F.col("__d"), "left")
     covers = F.lit(True)
-    for c in checked:
-        own_bad = own_bad | (F.col(f"set_{c}") & bad(c, F.col(f"new_{c}"), F.col("__new_dk")))
-        covers = covers & (~F.coalesce(F.col(f"orig_bad_{c}"), F.lit(False)) | F.col(f"set_{c}"))
-    base_ok = is_object(v) & ~unknown & F.col("user_found").isNotNull() & ~own_bad & ~cast_failed
-    r = r.withColumn("base_ok", F.coalesce(base_ok, F.lit(False))).withColumn("covers", covers)
-    # Later requests claiming a phone that an earlier one set for another user collide too.
-    claims = r.filter(F.col("base_ok") & F.col("set_phone")).select(
-        F.col("new_phone").alias("__p"), F.col("user_id").alias("__pu"), F.struct(*ORDER).alias("__pt"))
-    clash = r.filter(F.col("set_phone")).join(claims, F.col("new_phone") == F.col("__p")).filter(
-        (F.col("__pu") != F.col("user_id")) & (F.col("__pt") < F.struct(*ORDER))).select("request_id").distinct().withColumn(
-        "clash", F.lit(True))
-    r = r.join(clash, "request_id", "left").withColumn("base_ok", F.col("base_ok") & F.col("clash").isNull())
-    fixes = r.filter(F.col("base_ok") & F.col("covers")).groupBy("user_id").agg(F.min(F.struct(*ORDER)).alias("__fix"))
-    r = r.join(fixes, "user_id", "left")
-    accepted = F.col("base_ok") & (F.col("covers") | (F.col("__fix").isNotNull() & (F.struct(*ORDER) > F.col("__fix"))))
-    r = r.withColumn("code", actor_code(("admin",)).when(~F.coalesce(accepted, F.lit(False)), "UPDATE_FAILED").otherwise("OK"))
-    ok = r.filter(F.col("code") == "OK").select(
-        F.col("user_id").alias("target"), "ts", "request_id", F.struct(*[F.col(f"new_{c}").alias(c) for c in cols]).alias("v"),
+    for c in (*USER_REQUIRED, "district_id"):
+        impossible = impossible | (F.col(f"set_{c}") & bad(c, F.col(f"new_{c}"), F.col("__dk")))
+        covers = covers & (~F.coalesce(F.col(f"stored_bad_{c}"), F.lit(False)) | F.col(f"set_{c}"))
+    possible = F.coalesce(is_object(v) & F.col("user_found") & ~impossible, F.lit(False))
+    r = r.select(*ORDER, "actor_id", "actor_known", "actor_role", "actor_active", "user_id", "stored_phone",
+                 possible.alias("possible"), covers.alias("covers"),
+                 *[f"set_{c}" for c in cols], *[f"new_{c}" for c in cols]).checkpoint(eager=True)
+
+    phones = r.select(F.explode(F.array("stored_phone", "new_phone")).alias("phone"))
+    holders = requested(m.users.select("id", "phone"), "phone", phones, "phone").distinct().groupBy("phone").agg(
+        F.count(F.lit(1)).alias("holders")).checkpoint(eager=True)
+    accepted = r.limit(0).select("request_id")
+    while True:
+        marked = r.join(accepted.withColumn("accepted", F.lit(True)), "request_id", "left").withColumn(
+            "accepted", F.coalesce("accepted", F.lit(False)))
+        coded = _judge_edits(marked, holders).checkpoint(eager=True)
+        if coded.filter(F.col("accepted") != (F.col("code") == "OK")).isEmpty():
+            break
+        accepted = coded.filter(F.col("code") == "OK").select("request_id")
+    ok = coded.filter("accepted").select(
+        F.col("user_id").alias("target"), *ORDER, F.struct(*[F.col(f"new_{c}").alias(c) for c in cols]).alias("v"),
         *[F.col(f"set_{c}") for c in cols if c != "updated_at"])
     after = patch(m.users, ok, "id", {c: F.col(f"v.{c}") for c in cols if c != "updated_at"})
-    return r.select("request_id", "user_id", "code"), after
+    return coded.select("request_id", "user_id", "code"), after
 
 
 def change_districts(m: Market, requests: DataFrame) -> tuple[DataFrame, DataFrame]:

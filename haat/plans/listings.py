@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haat.functions.columns import holds, is_true, search_match
-from haat.operators.batch import route_subset
+from haat.operators.batch import requested, route_subset
 from haat.operators.pages import attach_pages, dynamic_order, max_rank, positive_int, rank_specs
 from haat.operators.relational import (
     embed, lookup, page, page_info, rank_within, resolve_sort, sort_columns, top_k,
@@ -231,8 +231,9 @@ def order_lookup(m: Market, requests: DataFrame) -> DataFrame:
     asks = route(requests, "put_orders_status", True).filter(F.col("actor_id").isNotNull()).select(
         "actor_id", F.col("target_id").alias("order_id")).distinct()
     asks = _actors(m, asks)
-    o = m.orders.select(F.col("id").alias("order_id"), "customer_id", "agent_id", "product_id", "status",
-                        "total_price", F.lit(True).alias("order_known"))
+    o = requested(m.orders, "id", asks, "order_id").select(
+        F.col("id").alias("order_id"), "customer_id", "agent_id", "product_id", "status", "total_price",
+        F.lit(True).alias("order_known"))
     o = o.join(m.products.select(F.col("id").alias("product_id"), "farmer_id"), "product_id", "left")
     j = asks.join(o, "order_id", "left")
     related = (F.col("actor_role") == "admin") | (F.col("actor_id") == F.col("customer_id")) | (

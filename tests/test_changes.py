@@ -11,7 +11,7 @@ from haat.functions.columns import ROLES
 from haat.plans import changes as C
 from haat.plans import changes as C_
 from haat.sources.requests import load_requests, parse_requests
-from haat.sources.tables import API_REQUESTS, ORDER_ITEMS, ORDERS, PRODUCTS, USERS, Market, load_market
+from haat.sources.tables import API_REQUESTS, DISTRICTS, ORDER_ITEMS, ORDERS, PRODUCTS, USERS, Market, load_market
 from tests import serial_model as S
 from tests.conftest import duck_views, scale_dir
 
@@ -168,7 +168,7 @@ def test_admin_update_users(snap, duck, inputs):
     want = {}
     for r in S.requests_of(duck, "PUT", rf"/api/v1/admin/users/({ID})"):
         body = S.parse_body(r["body"])
-        code = S.actor_code(snap["users"], r["actor_id"], ("admin",))
+        code = S.actor_code(users, r["actor_id"], ("admin",))
         uid = r["target"]
         if code is None:
             ok = body is not None and uid in users and set(body) <= columns
@@ -178,7 +178,7 @@ def test_admin_update_users(snap, duck, inputs):
                 holders = {u["phone"] for k, u in users.items() if k != uid}
                 ok = (all(new[c] is not None for c in ("name", "phone", "role")) and new["role"] in ROLES
                       and (new["district_id"] is None or new["district_id"] in snap["districts"])
-                      and not ("phone" in body and body["phone"] in holders))
+                      and new["phone"] not in holders)
             code = "OK" if ok else "UPDATE_FAILED"
             if ok:
                 users[uid] = new
@@ -186,6 +186,41 @@ def test_admin_update_users(snap, duck, inputs):
     assert outcomes(C.admin_update_users(*inputs)[0], "user_id", "code") == want
 
 
+def test_admin_edits_take_effect_one_by_one(spark):
+    """Made-up edits by admins a and b and customer c of made-up users with short phones."""
+    ids = {name: f"{i}" * 8 + "-1111-1111-1111-111111111111" for i, name in enumerate("abcdef", start=1)}
+    roles = {"a": "admin", "b": "admin"}
+    phones = {"a": "1", "b": "2", "c": "3", "d": "4", "e": "5", "f": "5"}
+    users = spark.createDataFrame([
+        (i, name, phones[name], roles.get(name, "customer"), None, None, None, None, None, True, None, None)
+        for name, i in ids.items()], USERS)
+    edits = [
+        ("c", "d", '{"phone": "9"}', "INSUFFICIENT_PERMISSIONS"),
+        ("a", "d", '{"phone": "9"}', "OK"),  # the refused edit before did not take the phone
+        ("a", "c", '{"phone": "4"}', "OK"),  # given up by d just before
+        ("a", "d", '{"phone": "4"}', "UPDATE_FAILED"),
+        ("a", "e", '{"name": "x"}', "UPDATE_FAILED"),  # its stored phone is also that of f
+        ("a", "f", '{"phone": "6"}', "OK"),
+        ("a", "e", '{"name": "x"}', "OK"),
+        ("a", "b", '{"role": "customer"}', "OK"),
+        ("b", "a", '{"role": "customer"}', "INSUFFICIENT_PERMISSIONS"),
+        ("a", "c", '{"role": "admin"}', "OK"),
+        ("c", "a", '{"is_active": false}', "OK"),
+        ("a", "c", '{"is_active": false}', "ACCOUNT_INACTIVE"),
+        ("c", "c", '{"role": "guest"}', "UPDATE_FAILED"),
+    ]
+    log = spark.createDataFrame([
+        (n, at, at, "x", ids[who], "PUT", f"/api/v1/admin/users/{ids[whom]}", body)
+        for n, (who, whom, body, _) in enumerate(edits, start=1)
+        for at in [dt.datetime(2026, 1, 1, 0, n, tzinfo=dt.timezone.utc)]], API_REQUESTS)
+    m = Market(spark, users=users, districts=spark.createDataFrame([], DISTRICTS))
+    got, after = C.admin_update_users(m, parse_requests(log))
+    assert [r.code for r in got.orderBy("request_id").collect()] == [code for *_, code in edits]
+    assert {r.id: (r.phone, r.role, r.is_active) for r in after.collect()} == {
+        ids["a"]: ("1", "admin", False), ids["b"]: ("2", "customer", True), ids["c"]: ("4", "admin", True),
+        ids["d"]: ("9", "customer", True), ids["e"]: ("5", "customer", True), ids["f"]: ("6", "customer", True)}
+
+
 def test_change_districts(snap, duck, inputs):
     district = {k: u["district_id"] for k, u in snap["users"].items()}
     want = {}
