@@ -68,7 +68,9 @@ SNAPSHOT_TABLES = ("districts", "users", "products", "market_orders", "order_ite
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Scan one table, stored as ``<path>/<name>.parquet``, with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{path.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{path.rstrip('/')}/{name}.parquet")
+    # A table stored in partitions also has their column, which is not part of the table.
+    return df.select(*SCHEMAS[name].names)
 
 
 class Market:

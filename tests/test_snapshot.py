@@ -23,7 +23,7 @@ def test_snapshot_round_trip(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="haat-snap-"), "snapshot")
     counts = {(r.table_name, r.month): r.rows for r in SN.save_snapshot(m, out).collect()}
     for name in SNAPSHOT_TABLES:
-        back = SN.read_saved(spark, out, name)
+        back = load_market(spark, out).table(name)
         assert back.schema == m.table(name).schema
         assert _rows(back) == _rows(m.table(name))
         assert sum(v for (t, _), v in counts.items() if t == name) == m.table(name).count()
