@@ -1,10 +1,8 @@
 """Pages for many listing requests at once.
 
 Requests are reduced to their distinct query specs. Candidate rows meet the
-specs through equi-joins, each spec is ranked with a window whose row bound
-is a literal (so Spark trims every map partition to the bound before the
-shuffle, even for a spec that matches a whole table), and ranked rows reach
-their requests through an equi-join on ``(spec, limit, page)``.
+specs through equi-joins, each spec is ranked, and ranked rows reach their
+requests through an equi-join on ``(spec, limit, page)``.
 """
 
 from __future__ import annotations
@@ -12,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haat.operators.relational import rank_within
+
+# Up to this bound Spark cuts groups before a shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
+NEAR_TOP = 1000
+
 
 def dynamic_order(sort_by: str, ascending: str, columns: tuple[str, ...], tie: str = "id") -> list[Column]:
     """Ordering for rows whose sort column and direction come from data.
@@ -28,16 +31,22 @@ def dynamic_order(sort_by: str, ascending: str, columns: tuple[str, ...], tie: s
     return out
 
 
-def rank_specs(candidates: DataFrame, order: list[Column], bound: int) -> DataFrame:
-    """``rank`` of each candidate inside its ``spec``, keeping ranks up to ``bound``."""
-    w = Window.partitionBy("spec").orderBy(*order)
-    return candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(bound))
+def rank_specs(candidates: DataFrame, order: list[Column], requests: DataFrame) -> DataFrame:
+    """``rank`` of each candidate inside its ``spec``, at least as deep as ``requests`` ask for.
 
-
-def max_rank(requests: DataFrame) -> int:
-    """The deepest row any request asks for; a page too deep for a number lies past every end."""
-    row = requests.agg(F.max(F.try_multiply("page", "limit")).alias("k")).collect()[0]
-    return int(row.k or 0)
+    Specs that are only asked for near their top are cut to ``NEAR_TOP`` rows in
+    every partition before they are shuffled. The others are ranked in ranges of
+    rows, so that no task holds a whole spec, however many rows it matches.
+    """
+    # A page too deep for a number lies past every end and needs no rows.
+    depth = requests.groupBy("spec").agg(F.max(F.coalesce(F.try_multiply("page", "limit"), F.lit(0))).alias("depth"))
+    deep = depth.filter(F.col("depth") > NEAR_TOP).select("spec")
+    top = Window.partitionBy("spec").orderBy(*order)
+    near = candidates.join(deep, "spec", "left_anti").withColumn("rank", F.row_number().over(top)).filter(
+        F.col("rank") <= F.lit(NEAR_TOP))
+    if deep.isEmpty():
+        return near
+    return near.unionByName(rank_within(candidates.join(deep, "spec", "left_semi"), ["spec"], order, "rank"))
 
 
 def attach_pages(requests: DataFrame, ranked: DataFrame, row_cols: list[str]) -> DataFrame:

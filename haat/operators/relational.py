@@ -79,8 +79,8 @@ def lookup(keys: DataFrame, df: DataFrame, key: str, found: Column | None = None
     return keys.join(right, key, "left").withColumn("__found", F.coalesce(F.col("__found"), F.lit(False)))
 
 
-def rank_within(df: DataFrame, keys: list[str], order: list[str], name: str = "position") -> DataFrame:
-    """Rank rows from 1 inside each group of ``keys`` by unique ``order`` columns.
+def rank_within(df: DataFrame, keys: list[str], order: list[str | Column], name: str = "position") -> DataFrame:
+    """Rank rows from 1 inside each group of ``keys`` by ``order``, columns or sort expressions without ties.
 
     Unlike a window partitioned by ``keys``, a hot group is not sent to one
     task: rows are range-partitioned on ``keys + order`` so a large group

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from haat.functions.columns import holds, is_true, search_match
 from haat.operators.batch import requested, route_subset
-from haat.operators.pages import attach_pages, dynamic_order, max_rank, positive_int, rank_specs
+from haat.operators.pages import attach_pages, dynamic_order, positive_int, rank_specs
 from haat.operators.relational import (
     embed, lookup, page, page_info, rank_within, resolve_sort, sort_columns, top_k,
 )
@@ -284,7 +284,7 @@ def catalog_requests(m: Market, requests: DataFrame) -> DataFrame:
              & (F.col("f_category").isNull() | (F.col("category") == F.col("f_category"))))
     cand = cand.filter(equal & search & (F.col("f_lo").isNull() | (F.col("price") >= F.col("f_lo"))) & (
         F.col("f_hi").isNull() | (F.col("price") <= F.col("f_hi"))))
-    ranked = rank_specs(cand, dynamic_order("f_sort", "f_asc", PRODUCT_SORTS), max_rank(valid))
+    ranked = rank_specs(cand, dynamic_order("f_sort", "f_asc", PRODUCT_SORTS), valid)
     rows = attach_pages(valid, ranked.select("spec", "rank", F.col("id").alias("product_id")), ["product_id"])
     ok_rows = rows.select("request_id", F.lit("OK").alias("code"), "position", "product_id")
     bad = r.filter(~F.col("ok")).select("request_id", F.lit("INVALID_PARAMETER").alias("code"),
@@ -374,7 +374,7 @@ def district_products_requests(m: Market, requests: DataFrame) -> DataFrame:
     specs = valid.select("spec", "district_id", "f_sort", "f_asc").distinct()
     p = m.products.filter(holds("is_active")).select("id", "name", "price", "district_id", "created_at", "updated_at")
     cand = p.join(specs, "district_id")
-    ranked = rank_specs(cand, dynamic_order("f_sort", "f_asc", PRODUCT_SORTS), max_rank(valid))
+    ranked = rank_specs(cand, dynamic_order("f_sort", "f_asc", PRODUCT_SORTS), valid)
     rows = attach_pages(valid, ranked.select("spec", "rank", F.col("id").alias("product_id")), ["product_id"])
     missing = r.filter(F.col("known").isNull()).select(
         "request_id", F.lit("DISTRICT_NOT_FOUND").alias("code"), F.lit(None).cast("int").alias("position"),
@@ -414,7 +414,7 @@ def my_orders_page(m: Market, requests: DataFrame, limit: int = 20) -> DataFrame
     for part in by_kind[1:]:
         cand = cand.unionByName(part)
     cand = cand.filter(F.col("f_status").isNull() | (F.col("status") == F.col("f_status")))
-    ranked = rank_specs(cand, sort_columns("created_at", False), max_rank(valid))
+    ranked = rank_specs(cand, sort_columns("created_at", False), valid)
     rows = attach_pages(valid, ranked.select("spec", "rank", F.col("id").alias("order_id")), ["order_id"])
     failed = r.filter(F.col("code") != "OK").select("request_id", "code", F.lit(None).cast("int").alias("position"),
                                                     F.lit(None).cast("string").alias("order_id"))

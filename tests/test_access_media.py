@@ -5,6 +5,7 @@ from __future__ import annotations
 import struct
 import zlib
 
+import numpy as np
 import pytest
 
 from haat.functions import png
@@ -64,20 +65,44 @@ def test_flat_colour_survives_resizing():
     assert out.shape[:2] == (400, 800) and int(out.min()) == int(out.max()) == 42
 
 
-def test_sub_filter_decodes():
-    width, height = 5, 2
-    rows = []
-    for y in range(height):
-        line = [(10 * y + x) % 256 for x in range(width)]
-        deltas = [line[0]] + [(line[x] - line[x - 1]) % 256 for x in range(1, width)]
-        rows.append(b"\x01" + bytes(deltas))
+def _filtered(line, above, kind, bpp):
+    """A stored row: the filter's number, then each byte less what the filter predicts."""
+    out = [kind]
+    for x, value in enumerate(line):
+        left, up, corner = (line[x - bpp] if x >= bpp else 0), above[x], (above[x - bpp] if x >= bpp else 0)
+        guess = left + up - corner
+        nearest = min((abs(guess - left), 0, left), (abs(guess - up), 1, up), (abs(guess - corner), 2, corner))[2]
+        out.append((value - [0, left, up, (left + up) // 2, nearest][kind]) % 256)
+    return bytes(out)
 
+
+def _stored(width, height, depth, color, interlace, raw):
     def chunk(kind, data):
         return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
-    data = png.SIGNATURE + chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 0, 0, 0, 0)) + chunk(
-        b"IDAT", zlib.compress(b"".join(rows))) + chunk(b"IEND", b"")
-    pixels = png.decode(data)
-    assert pixels[:, :, 0].tolist() == [[0, 1, 2, 3, 4], [10, 11, 12, 13, 14]]
+    header = struct.pack(">IIBBBBB", width, height, depth, color, 0, 0, interlace)
+    return png.SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
+
+
+@pytest.mark.parametrize("width, height, color, depth", [
+    (7, 11, 0, 8), (1, 9, 2, 8), (9, 1, 6, 8), (13, 6, 4, 16), (10, 5, 2, 16), (64, 40, 6, 8)])
+@pytest.mark.parametrize("interlace", [0, 1])
+def test_every_filter_decodes(width, height, color, depth, interlace):
+    channels, size = png.CHANNELS[color], depth // 8
+    image = np.random.default_rng(width).integers(0, 256, (height, width, channels * size), np.uint8)
+    raw = b""
+    for x, y, dx, dy in png.INTERLACED if interlace else [(0, 0, 1, 1)]:
+        part = image[y::dy, x::dx]
+        if part.size:
+            lines = [[0] * part[0].size, *part.reshape(len(part), -1).tolist()]
+            raw += b"".join(_filtered(lines[i + 1], lines[i], i % 5, channels * size) for i in range(len(part)))
+    data = _stored(width, height, depth, color, interlace, raw)
+    assert (png.decode(data) == image[:, :, ::size]).all()
+    assert png.decode(data[:-20]) is None and png.decode(_stored(width, height + 1, depth, color, interlace, raw)) is None
+
+
+def test_packed_samples_decode():
+    assert png.decode(_stored(10, 1, 1, 0, 0, b"\0\xa0\x40"))[0, :, 0].tolist() == [255, 0, 255, 0, 0, 0, 0, 0, 0, 255]
+    assert png.decode(_stored(3, 1, 2, 3, 0, b"\0\x6c"))[0, :, 0].tolist() == [1, 2, 3]
 
 
 def test_routing(spark):

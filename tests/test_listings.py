@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from haat.operators import pages
 from haat.plans import listings as L
 from haat.plans import listings_sql as Q
 from haat.sources.requests import load_requests
@@ -186,3 +187,11 @@ def test_catalog_requests_with_price_ranges(spark):
         want = [x.product_id for x in L.catalog(m, min_price=lo or None, max_price=hi or None, sort_by="price",
                                                 limit=100).orderBy("position").collect()]
         assert [p for _, p in sorted(got.get(i, []))] == want, (lo, hi)
+
+
+@pytest.mark.parametrize("pages_of", [L.catalog_requests, L.district_products_requests, L.my_orders_page])
+def test_deep_pages_rank_like_those_near_the_top(spark, sf_dir, monkeypatch, pages_of):
+    m, requests = load_market(spark, sf_dir), load_requests(spark, sf_dir)
+    near = sorted(map(tuple, pages_of(m, requests).collect()), key=repr)
+    monkeypatch.setattr(pages, "NEAR_TOP", 30)
+    assert sorted(map(tuple, pages_of(m, requests).collect()), key=repr) == near
