@@ -120,7 +120,7 @@ def value_as_of(req: DataFrame, changes: DataFrame, key: str, value: str, initia
     carried = running_last_within(stream, ["__k"], ["ts", "request_id", "__rank"], "__v", "__last")
     found = carried.filter(F.col("__probe")).select("request_id", "__last")
     out = req.join(found, "request_id", "left").join(
-        initial.select(F.col(key).alias("__ik"), F.col(value).alias("__iv")), F.col(key) == F.col("__ik"), "left")
+        requested(initial, key, req, key).select(F.col(key).alias("__ik"), F.col(value).alias("__iv")), F.col(key) == F.col("__ik"), "left")
     return out.withColumn(name, F.when(F.col("__last").isNotNull(), F.col("__last.x")).otherwise(F.col("__iv"))).drop(
         "__last", "__ik", "__iv")
 

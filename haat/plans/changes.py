@@ -119,8 +119,10 @@ def retire_products(m: Market, requests: DataFrame) -> tuple[DataFrame, DataFram
 def delete_products(m: Market, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Admin hard deletes of products that no order or order item references."""
     r = _product_targets(m, with_actor(m, requests_of(requests, ("delete_admin_products", True))))
-    ordered = m.orders.select(F.col("product_id")).distinct().withColumn("has_orders", F.lit(True))
-    itemed = m.items.select(F.col("product_id")).distinct().withColumn("has_items", F.lit(True))
+    ordered = requested(m.orders, "product_id", r, "product_id").select("product_id").distinct().withColumn(
+        "has_orders", F.lit(True))
+    itemed = requested(m.items, "product_id", r, "product_id").select("product_id").distinct().withColumn(
+        "has_items", F.lit(True))
     r = r.join(ordered, "product_id", "left").join(itemed, "product_id", "left")
     r = r.withColumn("gate", actor_code(("admin",)))
     passed = first_per(r.filter(F.col("gate").isNull()), "product_id").select("request_id", "is_first")
@@ -179,9 +181,9 @@ def register_users(m: Market, requests: DataFrame) -> tuple[DataFrame, DataFrame
                  (F.size(B.failed_fields(F.variant_get(v, "$.user_data", "variant"), B.USER_REGISTRATION)) > 0).alias(
                      "bad_data"),
                  B.string_value(v, "user_data.district_id").alias("district_id"))
-    users = m.users.select(F.col("id").alias("user_id"), F.col("is_active").alias("known_active"),
-                           F.lit(True).alias("known"))
-    held = m.users.filter(F.col("phone").isNotNull()).select(F.col("phone").alias("phone_n")).distinct().withColumn(
+    users = requested(m.users, "id", r, "user_id").select(
+        F.col("id").alias("user_id"), F.col("is_active").alias("known_active"), F.lit(True).alias("known"))
+    held = requested(m.users, "phone", r, "phone_n").select(F.col("phone").alias("phone_n")).distinct().withColumn(
         "phone_held", F.lit(True))
     r = (r.join(users, "user_id", "left").join(held, "phone_n", "left")
          .join(_exists(m.districts, "district_id", "district_known"), "district_id", "left"))
@@ -363,9 +365,11 @@ def set_users_active(m: Market, requests: DataFrame) -> tuple[DataFrame, DataFra
     r = r.withColumn("kind", kind).withColumn(
         "user_id", F.when(F.col("kind") == "self", F.col("actor_id")).otherwise(F.col("target_id")))
     r = r.withColumn("new_active", F.col("kind") == "activate")
-    users = m.users.select(F.col("id").alias("actor_id"), F.col("role").alias("actor_role"),
-                           F.col("is_active").alias("actor_active0"), F.lit(True).alias("actor_known"))
-    r = r.join(users, "actor_id", "left").join(_exists(m.users, "user_id", "target_known"), "user_id", "left")
+    users = requested(m.users, "id", r, "actor_id").select(
+        F.col("id").alias("actor_id"), F.col("role").alias("actor_role"), F.col("is_active").alias("actor_active0"),
+        F.lit(True).alias("actor_known"))
+    targets = _exists(requested(m.users, "id", r, "user_id"), "user_id", "target_known")
+    r = r.join(users, "actor_id", "left").join(targets, "user_id", "left")
     r = r.select("request_id", "ts", "actor_id", "user_id", "kind", "new_active", "actor_role", "actor_active0",
                  F.coalesce("actor_known", F.lit(False)).alias("actor_known"), "target_known").checkpoint(eager=True)
     initial = m.users.select(F.col("id").alias("user_id"), F.col("is_active"))
@@ -405,11 +409,12 @@ def set_users_active(m: Market, requests: DataFrame) -> tuple[DataFrame, DataFra
 def delete_users(m: Market, requests: DataFrame) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
     """Admin hard deletes with referential cascades; returns (outcomes, tables, released images)."""
     r = with_actor(m, requests_of(requests, ("delete_admin_users", True))).withColumn("user_id", F.col("target_id"))
-    target = m.users.select(F.col("id").alias("user_id"), F.col("role").alias("target_role"),
-                            F.lit(True).alias("target_found"))
-    owned = m.products.groupBy(F.col("farmer_id").alias("user_id")).agg(F.count(F.lit(1)).alias("n_products"))
-    referenced = m.orders.select("product_id").unionByName(m.items.select("product_id")).distinct()
-    blocked = m.products.join(referenced, m.products["id"] == referenced["product_id"], "left_semi").select(
+    target = requested(m.users, "id", r, "user_id").select(
+        F.col("id").alias("user_id"), F.col("role").alias("target_role"), F.lit(True).alias("target_found"))
+    listed = requested(m.products, "farmer_id", r, "user_id").select("id", "farmer_id")
+    owned = listed.groupBy(F.col("farmer_id").alias("user_id")).agg(F.count(F.lit(1)).alias("n_products"))
+    referenced = m.orders.select("product_id").unionByName(m.items.select("product_id"))
+    blocked = listed.join(requested(referenced, "product_id", listed, "id").withColumnRenamed("product_id", "id"), "id", "left_semi").select(
         F.col("farmer_id").alias("user_id")).distinct().withColumn("blocked", F.lit(True))
     r = r.join(target, "user_id", "left").join(owned, "user_id", "left").join(blocked, "user_id", "left")
     asked = r.withColumn("own_gate", actor_code(("admin",))).checkpoint(eager=True)

@@ -209,6 +209,12 @@ def user_report(m: Market, as_of: str = REPORT_AS_OF) -> DataFrame:
     return one_row(by_role, by_district, counts)
 
 
+def mean_if(condition: Column, value: str) -> Column:
+    """Mean of an amount over the rows that meet ``condition``, from its exact sum; 0 if there are none."""
+    chosen = F.when(condition, F.col(value))
+    return F.coalesce(F.try_divide(F.sum(chosen).cast("double"), F.count(chosen)), F.lit(0.0))
+
+
 def products_by_category(m: Market) -> DataFrame:
     """Active products per category; null and ``Uncategorized`` are one group."""
     return m.products.filter(holds("is_active")).groupBy(
@@ -227,7 +233,7 @@ def product_report(m: Market, as_of: str = REPORT_AS_OF) -> DataFrame:
         count_if(active & (F.col("created_at") >= F.lit(since))).cast("bigint").alias("recent_products"),
         count_if(active).cast("bigint").alias("total_active_products"),
         count_if(is_false("is_active")).cast("bigint").alias("total_inactive_products"),
-        F.coalesce(F.avg(F.when(active, F.col("price"))).cast("double"), F.lit(0.0)).alias("average_product_price"),
+        mean_if(active, "price").alias("average_product_price"),
     )
     return one_row(by_cat, by_district, counts)
 
@@ -278,8 +284,7 @@ def order_report(m: Market, as_of: str = REPORT_AS_OF, tz: str = "UTC") -> DataF
     counts = m.orders.agg(
         count_if((ts >= F.lit(day_start)) & (ts < F.lit(day_end))).cast("bigint").alias("total_orders_today"),
         count_if((ts >= F.lit(month_start)) & (ts < F.lit(month_end))).cast("bigint").alias("total_orders_this_month"),
-        F.coalesce(F.avg(F.when(is_delivered(), F.col("total_price"))).cast("double"), F.lit(0.0)).alias(
-            "average_order_value"),
+        mean_if(is_delivered(), "total_price").alias("average_order_value"),
         sum_if(is_delivered(), "commission").alias("total_commission_paid"),
     )
     return one_row(by_status, by_month, rev, counts)

@@ -78,8 +78,10 @@ def load_requests(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_requests_job(spark: SparkSession, path: str) -> DataFrame:
     """Parse the log, quarantine malformed bodies and store requests by day of ``ts``."""
-    parsed = load_requests(spark, path)
     out = work_dir(spark, "requests")
-    parsed.filter(~F.col("body_ok")).write.parquet(f"{out}/rejects")
-    parsed.withColumn("day", F.to_date("ts")).write.partitionBy("day").parquet(f"{out}/requests")
-    return spark.read.parquet(f"{out}/requests").select(*PARSED_COLUMNS)
+    # Rebalancing puts a day's rows together and splits large days into files of even size.
+    load_requests(spark, path).withColumn("day", F.to_date("ts")).hint("rebalance", "day").write.partitionBy("day").parquet(
+        f"{out}/requests")
+    stored = spark.read.parquet(f"{out}/requests").select(*PARSED_COLUMNS)
+    stored.filter(~F.col("body_ok")).write.parquet(f"{out}/rejects")
+    return stored
