@@ -103,7 +103,7 @@ def group_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without exact copies, all columns kept."""
     kept = group_copies(with_row_ids(docs)).filter("kept")
-    return take_rows(docs, kept.select("doc_id.row"))
+    return take_rows(docs, kept.select("doc_id.row")).select("whole.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,7 +117,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     # Equal rows carry the times of all of them, so one of them stands for all.
     times = plan_mix(docs).filter(F.size("times") > 0).groupBy(F.col("draw").alias("row")).agg(
         F.flatten(F.collect_list("times")).alias("all_times"))
-    return take_rows(docs, times).withColumn("due", F.explode("all_times")).orderBy("due").select(*docs.columns)
+    return take_rows(docs, times).withColumn("due", F.explode("all_times")).orderBy("due").select("whole.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -142,7 +142,7 @@ def group_near_copies(docs: DataFrame, shingle: int = SHINGLE, most_bits: int =
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with one document of each group of near copies, all columns kept."""
     groups = group_near_copies(with_row_ids(docs))
-    return take_rows(docs, groups.filter("doc_id = component_id").select("doc_id.row").distinct())
+    return take_rows(docs, groups.filter("doc_id = component_id").select("doc_id.row").distinct()).select("whole.*")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

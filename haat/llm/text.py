@@ -114,9 +114,12 @@ def with_row_ids(docs: DataFrame) -> DataFrame:
 
 
 def take_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is in the column ``row``, one for each, with the other columns of ``rows``."""
-    found = docs.withColumn("row_key", row_key(docs)).join(rows, F.col("row_key") == F.col("row"))
-    return found.dropDuplicates(["row_key"]).drop("row_key", "row")
+    """The rows of ``docs`` whose key is in the column ``row``, one for each, with the other columns of ``rows``.
+
+    Each stands as a struct in the column ``whole``, so its own columns may have any names.
+    """
+    keyed = docs.select(F.struct("*").alias("whole"), row_key(docs).alias("row"))
+    return keyed.join(rows, "row").dropDuplicates(["row"]).drop("row")
 
 
 def plain_text(name: str = "text") -> Column:

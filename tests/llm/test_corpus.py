@@ -231,3 +231,17 @@ def test_ranker_on_held_out_documents(spark, sf_dir):
 def test_ranker_without_labels_keeps_everything(docs, spark):
     labels = spark.createDataFrame([(1, None, 0)], "doc_id long, quality int, toxic int")
     assert quality_ranker.drop_poor(docs, labels).count() == docs.count()
+
+
+def test_filters_keep_columns_of_any_name(docs, spark):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    names = ["row", "row_key", "whole", "due", "times", "all_times", "score", "own_score", "own_doc_id", "size", "unknown"]
+    wide = docs.select("*", *(F.lit(name).alias(name) for name in names))
+    for keep in (lambda rows: quality_ranker.drop_poor(rows, labels), exact_dedup.drop_copies,
+                 simhash_dedup.drop_near_copies, mixing.mix_documents):
+        kept, plain = keep(wide), keep(docs)
+        assert kept.columns == wide.columns
+        assert all(tuple(row[name] for name in names) == tuple(names) for row in kept.collect())
+        # Mixing orders documents by a hash of the whole row, and so do ties of one doc_id.
+        if keep is not mixing.mix_documents:
+            assert Counter(kept.select("doc_id").collect()) == Counter(plain.select("doc_id").collect())
