@@ -14,7 +14,7 @@ from haat.functions.columns import holds, is_true, search_match
 from haat.operators.batch import requested, route_subset
 from haat.operators.pages import attach_pages, dynamic_order, positive_int, rank_specs
 from haat.operators.relational import (
-    embed, lookup, page, page_info, rank_within, resolve_sort, sort_columns, top_k,
+    embed, lookup, page, page_info, project, rank_within, resolve_sort, sort_columns, top_k,
 )
 from haat.sources.requests import load_requests, query_param, route
 from haat.sources.tables import Market, load_market
@@ -423,6 +423,33 @@ def my_orders_page(m: Market, requests: DataFrame, limit: int = 20) -> DataFrame
 
 # Jobs over a snapshot folder.
 
+def profile_extract(m: Market) -> DataFrame:
+    """Every user's profile as the profile view shows it, without internal timestamps."""
+    return project(m.users, "profile")
+
+
+def agent_directory(m: Market, limit: int = 20) -> DataFrame:
+    """All pages of every district's active agents, by name, with registration dates and totals.
+
+    A district that only users or products name has code DISTRICT_NOT_FOUND; one
+    without agents has a row without an agent.
+    """
+    agents = m.users.filter((F.col("role") == "agent") & holds("is_active") & F.col("district_id").isNotNull()).select(
+        "district_id", F.col("id").alias("agent_id"), "name", "phone", "image_url", "registration_date")
+    totals = agents.groupBy("district_id").agg(F.count(F.lit(1)).alias("agents"))
+    ranked = rank_within(agents, ["district_id"], ["name", "agent_id"])
+    known = m.districts.select(F.col("id").alias("district_id"), F.col("name").alias("district_name"))
+    total = F.coalesce("agents", F.lit(0))
+    listed = known.join(totals, "district_id", "left").join(ranked, "district_id", "left").select(
+        "district_id", F.lit("OK").alias("code"), "district_name", total.cast("bigint").alias("total"),
+        F.ceil(total / limit).cast("bigint").alias("pages"), F.ceil(F.col("position") / limit).cast("int").alias("page"),
+        "position", "agent_id", "name", "phone", "image_url", "registration_date")
+    named = m.users.select("district_id").unionByName(m.products.select("district_id")).filter(
+        F.col("district_id").isNotNull()).distinct()
+    missing = named.join(known, "district_id", "left_anti").withColumn("code", F.lit("DISTRICT_NOT_FOUND"))
+    return listed.unionByName(missing, allowMissingColumns=True)
+
+
 def catalog_page_job(spark: SparkSession, path: str) -> DataFrame:
     return catalog_page(load_market(spark, path))
 
@@ -481,3 +508,11 @@ def district_products_requests_job(spark: SparkSession, path: str) -> DataFrame:
 
 def my_orders_page_job(spark: SparkSession, path: str) -> DataFrame:
     return my_orders_page(load_market(spark, path), load_requests(spark, path))
+
+
+def profile_extract_job(spark: SparkSession, path: str) -> DataFrame:
+    return profile_extract(load_market(spark, path))
+
+
+def agent_directory_job(spark: SparkSession, path: str) -> DataFrame:
+    return agent_directory(load_market(spark, path))

@@ -132,3 +132,22 @@ LEFT JOIN users u ON u.id = a.actor_id
 LEFT JOIN market_orders o ON o.id = a.order_id
 LEFT JOIN products p ON p.id = o.product_id
 """
+
+PROFILE_EXTRACT_SQL = """
+SELECT id, name, phone, role, language, image_url, nid, district_id, registration_date, is_active FROM users
+"""
+
+AGENT_DIRECTORY_SQL = """
+WITH agents AS (
+  SELECT *, row_number() OVER (PARTITION BY district_id ORDER BY name, id) AS nth,
+    count(*) OVER (PARTITION BY district_id) AS n
+  FROM users WHERE role = 'agent' AND is_active AND district_id IS NOT NULL)
+SELECT d.id AS district_id, 'OK' AS code, d.name AS district_name, coalesce(a.n, 0) AS total,
+  (coalesce(a.n, 0) + 19) // 20 AS pages, (a.nth + 19) // 20 AS page, a.nth AS position, a.id AS agent_id, a.name,
+  a.phone, a.image_url, a.registration_date
+FROM districts d LEFT JOIN agents a ON a.district_id = d.id
+UNION ALL
+SELECT district_id, 'DISTRICT_NOT_FOUND', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+FROM (SELECT district_id FROM users UNION SELECT district_id FROM products)
+WHERE district_id IS NOT NULL AND district_id NOT IN (SELECT id FROM districts)
+"""

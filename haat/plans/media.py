@@ -9,14 +9,18 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from haat.functions import png
-from haat.functions.columns import uuid_from
+from haat.functions.columns import is_true, uuid_from
+from haat.operators.batch import requested
 from haat.session import work_dir
 from haat.sources.tables import Market, load_market
 
@@ -57,42 +61,59 @@ def admitted(m: Market) -> DataFrame:
     return m.uploads.filter(admission_code() == "OK")
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column("upload_id").to_pylist()
-        contents = batch.column("content").to_pylist()
-        ok, w, h, ow, oh, data = [], [], [], [], [], []
-        for content in contents:
-            pixels = png.decode(content)
-            if pixels is None:
-                ok.append(False)
-                w.append(None), h.append(None), ow.append(None), oh.append(None), data.append(None)
-                continue
-            height, width = pixels.shape[:2]
-            fw, fh = png.fit_size(width, height, MAX_WIDTH, MAX_HEIGHT)
-            ok.append(True)
-            w.append(width), h.append(height), ow.append(fw), oh.append(fh)
-            data.append(png.resize(pixels, fw, fh).tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(ok, pa.bool_()), pa.array(w, pa.int32()), pa.array(h, pa.int32()),
-             pa.array(ow, pa.int32()), pa.array(oh, pa.int32()), pa.array(data, pa.binary())],
-            names=["upload_id", "decodable", "width", "height", "out_width", "out_height", "pixels"])
-
-
-RESIZED_SCHEMA = ("upload_id bigint, decodable boolean, width int, height int, out_width int, out_height int, "
-                  "pixels binary")
+RESIZED = "decodable boolean, width int, height int, out_width int, out_height int, pixels binary"
+
+
+def _measured(content: bytes | None) -> tuple:
+    """The values of ``RESIZED`` for one file."""
+    pixels = png.decode(content)
+    if pixels is None:
+        return False, None, None, None, None, None
+    height, width = pixels.shape[:2]
+    size = png.fit_size(width, height, MAX_WIDTH, MAX_HEIGHT)
+    return True, width, height, *size, png.resize(pixels, *size).tobytes()
+
+
+def resize_content(df: DataFrame) -> DataFrame:
+    """Replace the column ``content`` by the image fitted inside 800 by 600 and its sizes."""
+    kept = [field for field in df.schema if field.name != "content"]
+    added = StructType.fromDDL(RESIZED)
+    arrow, names = to_arrow_schema(added), [field.name for field in kept]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [_measured(content) for content in batch.column("content").to_pylist()]
+            new = [pa.array([row[i] for row in rows], field.type) for i, field in enumerate(arrow)]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), *new], names + arrow.names)
+
+    return df.mapInArrow(run, StructType(kept + added.fields))
 
 
 def resize_images(m: Market) -> DataFrame:
     """Decode every admitted upload and fit it inside 800 by 600 without enlarging."""
-    return admitted(m).select("upload_id", "content").mapInArrow(_measure, RESIZED_SCHEMA)
+    return resize_content(admitted(m).select("upload_id", "content"))
+
+
+@contextmanager
+def few_images_at_once(spark: SparkSession) -> Iterator[None]:
+    """Arrow batches of a few rows for what runs inside, since one upload can take 10 MiB."""
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(IMAGES_PER_BATCH))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+
+
+def image_path(folder: Column) -> Column:
+    """Where the image of an upload is stored."""
+    return F.concat(folder, F.lit("/"), uuid_from(F.lit("upload"), F.col("upload_id")), F.lit(".jpg"))
 
 
 def route_images(m: Market, base_url: str = PUBLIC_BASE_URL, carried: tuple[str, ...] = ()) -> DataFrame:
     """Folder, object path and public URL of every admitted upload, with the ``carried`` upload columns."""
     a = admitted(m).select("upload_id", folder_for("image_type", "role").alias("folder"), *carried)
-    path = F.concat(F.col("folder"), F.lit("/"), uuid_from(F.lit("upload"), F.col("upload_id")), F.lit(".jpg"))
-    return a.withColumn("path", path).withColumn("url", F.concat(F.lit(base_url), F.col("path")))
+    return a.withColumn("path", image_path(F.col("folder"))).withColumn("url", F.concat(F.lit(base_url), F.col("path")))
 
 
 def object_path(url: str | Column) -> Column:
@@ -125,6 +146,46 @@ def stale_images(m: Market) -> DataFrame:
     return m.stored_objects.join(live_paths(m), "path", "left_anti").select("path", "size", "last_modified")
 
 
+def apply_profile_photos(m: Market, out: str, base_url: str = PUBLIC_BASE_URL) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Take in all profile photos: outcomes, users with their new pictures, and replaced pictures.
+
+    Photos are checked, resized and stored under ``out/photos`` by folder; those
+    whose content is no image stay there with ``decodable`` false. Whether a photo
+    is accepted does not depend on others, and each user's last accepted one is
+    their picture. Every picture it replaces is listed by its path in the store.
+    """
+    spark = m.spark
+    photos = m.uploads.filter(F.col("image_type") == "user")
+    owners = requested(m.users, "id", photos, "uploader_id").select(
+        F.col("id").alias("user_id"), F.col("role").alias("user_role"), "is_active")
+    code = (F.when(F.col("user_id").isNull(), "USER_NOT_FOUND").when(~is_true("is_active"), "ACCOUNT_INACTIVE")
+            .otherwise(admission_code()))
+    judged = photos.join(owners, F.col("uploader_id") == F.col("user_id"), "left").withColumn("code", code)
+    folder = folder_for(F.lit("user"), F.coalesce("user_role", F.lit("")))
+    admitted_photos = judged.filter(F.col("code") == "OK").select(
+        "upload_id", "user_id", "received_at", folder.alias("folder"), image_path(folder).alias("path"), "content")
+    with few_images_at_once(spark):
+        resize_content(admitted_photos).write.partitionBy("decodable", "folder").parquet(f"{out}/photos")
+    stored = spark.read.schema("upload_id long, user_id string, received_at timestamp, path string, decodable boolean").parquet(
+        f"{out}/photos")
+    taken = stored.filter("decodable")
+    last = taken.groupBy("user_id").agg(F.max(F.struct("received_at", "upload_id", "path")).alias("last"))
+
+    refused = judged.filter(F.col("code") != "OK").select(
+        "upload_id", F.col("uploader_id").alias("user_id"), "code", F.lit(False).alias("current"))
+    outcomes = stored.join(last, "user_id", "left").select(
+        "upload_id", "user_id", F.when(F.col("decodable"), "OK").otherwise("UPLOAD_FAILED").alias("code"),
+        (F.col("decodable") & (F.col("upload_id") == F.col("last.upload_id"))).alias("current")).unionByName(refused)
+    pictures = last.select(F.col("user_id").alias("id"), F.concat(F.lit(base_url), "last.path").alias("new_url"))
+    users = m.users.join(pictures, "id", "left").withColumn("image_url", F.coalesce("new_url", "image_url")).select(
+        *m.users.columns)
+    before = m.users.filter(F.col("image_url").isNotNull()).join(pictures, "id", "left_semi").select(
+        F.col("id").alias("user_id"), object_path("image_url").alias("path"))
+    earlier = taken.join(last, "user_id").filter(F.col("upload_id") != F.col("last.upload_id")).select(
+        "user_id", taken["path"])
+    return outcomes, users, before.unionByName(earlier)
+
+
 def scan_uploads_job(spark: SparkSession, path: str) -> DataFrame:
     return scan_uploads(load_market(spark, path))
 
@@ -133,13 +194,8 @@ def resize_images_job(spark: SparkSession, path: str) -> DataFrame:
     """Resize admitted uploads, store the pixels and list the undecodable files."""
     m = load_market(spark, path)
     out = work_dir(spark, "resized")
-    # Uploads can be 10 MiB each: keep Arrow batches to a few images.
-    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(IMAGES_PER_BATCH))
-    try:
+    with few_images_at_once(spark):
         resize_images(m).write.parquet(f"{out}/images")
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
     stored = spark.read.parquet(f"{out}/images")
     stored.filter(~F.col("decodable")).select("upload_id").join(
         m.uploads.select("upload_id", "file_name", "mimetype", "length"), "upload_id").write.parquet(f"{out}/undecodable")
@@ -160,3 +216,12 @@ def storage_paths_job(spark: SparkSession, path: str) -> DataFrame:
 
 def stale_images_job(spark: SparkSession, path: str) -> DataFrame:
     return stale_images(load_market(spark, path))
+
+
+def apply_profile_photos_job(spark: SparkSession, path: str) -> DataFrame:
+    """Take in all profile photos; store outcomes, users and the pictures to remove."""
+    out = work_dir(spark, "profile-photos")
+    outcomes, users, replaced = apply_profile_photos(load_market(spark, path), out)
+    users.write.parquet(f"{out}/users.parquet")
+    replaced.write.parquet(f"{out}/replaced")
+    return outcomes

@@ -347,6 +347,29 @@ def order_items_by_product(m: Market) -> DataFrame:
 
 # Jobs over a snapshot folder.
 
+def monthly_performance(m: Market) -> DataFrame:
+    """Orders, people, delivered revenue and commission per month, by district and category with subtotals.
+
+    District and category are the product's. One pass over the orders gives all levels.
+    """
+    products = m.products.select(F.col("id").alias("product_id"), "farmer_id", "district_id", "category")
+    facts = m.orders.select(
+        month_key("created_at").alias("month"), "product_id", "customer_id", "status", "total_price", "commission",
+    ).join(products, "product_id", "left").withColumn("category", F.coalesce("category", F.lit(UNCATEGORIZED)))
+    month, district, category = F.col("month"), F.col("district_id"), F.col("category")
+    level = (F.when(F.grouping("district_id") + F.grouping("category") == 2, "month")
+             .when(F.grouping("category") == 1, "district").when(F.grouping("district_id") == 1, "category")
+             .otherwise("district_category"))
+    return facts.groupingSets(
+        [[month], [month, district], [month, category], [month, district, category]], month, district, category,
+    ).agg(
+        level.alias("level"), F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct("farmer_id").alias("farmers"), count_if(is_delivered()).alias("delivered"),
+        sum_if(is_delivered(), "total_price").alias("revenue"), sum_if(is_delivered(), "commission").alias("commission"),
+    ).select("month", "level", "district_id", "category", "orders", "customers", "farmers", "delivered", "revenue",
+             "commission")
+
+
 def farmer_stats_job(spark: SparkSession, path: str) -> DataFrame:
     return farmer_stats(load_market(spark, path))
 
@@ -417,3 +440,7 @@ def districts_with_stats_job(spark: SparkSession, path: str) -> DataFrame:
 
 def order_items_by_product_job(spark: SparkSession, path: str) -> DataFrame:
     return order_items_by_product(load_market(spark, path))
+
+
+def monthly_performance_job(spark: SparkSession, path: str) -> DataFrame:
+    return monthly_performance(load_market(spark, path))
