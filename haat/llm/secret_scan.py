@@ -58,21 +58,23 @@ def link_parts(found: DataFrame, scope: int = SCOPE) -> DataFrame:
     """Weak spans with a complementary part within ``scope`` characters: ``row``, ``linked``.
 
     ``found`` has row, strong and weak. Spans meet by equal cells of ``scope``
-    characters, each span in its own and its partners in the neighbouring cells
-    too, so a text full of candidates is never compared with itself as a whole.
+    characters, each span in those of its two ends and its partners in the neighbouring
+    cells too, so a text full of candidates is never compared with itself as a whole.
     """
-    cell = F.floor(F.col("span.start") / scope)
-    weak = found.select("row", F.explode("weak").alias("span")).withColumn("cell", cell)
+    cell, last = F.floor(F.col("span.start") / scope), F.floor(F.col("span.end") / scope)
+    # A partner lies wholly before or after a span, so it is near one of the ends.
+    weak = found.select("row", F.explode("weak").alias("span")).withColumn(
+        "cell", F.explode(F.array_distinct(F.array(cell, last))))
     wanted = F.create_map(*(part for role, others in COMPLEMENTS.items()
                             for part in (F.lit(role), F.array(*map(F.lit, others)))))
     partners = found.filter(F.size("weak") > 0).select("row", F.explode(F.concat("strong", "weak")).alias("span")).select(
         F.col("row").alias("of"), F.col("span").alias("other"),
-        F.explode(F.sequence(cell - 1, F.floor(F.col("span.end") / scope) + 1)).alias("near"))
+        F.explode(F.sequence(cell - 1, last + 1)).alias("near"))
     apart = F.greatest(F.col("span.start") - F.col("other.end"), F.col("other.start") - F.col("span.end"))
     return weak.join(
         partners, (F.col("row") == F.col("of")) & (F.col("cell") == F.col("near")) & apart.between(0, scope)
         & F.array_contains(wanted[F.col("span.role")], F.col("other.role")), "left_semi",
-    ).groupBy("row").agg(F.collect_list("span").alias("linked"))
+    ).groupBy("row").agg(F.collect_set("span").alias("linked"))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
