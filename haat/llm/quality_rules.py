@@ -26,7 +26,8 @@ LEAST_WORDS, MOST_REPEATED = 20, 30
 # Transformed statistics and the spread below which differences in them mean nothing.
 FLOORS = {"word_length": 0.15, "symbols": 0.05, "capitals": 0.05, "repeated_lines": 0.1, "repeated_words": 0.2,
           "variety": 0.02}
-SUBSET, STEPS, LEAST_GROUP = 0.5, 8, 200
+# The closest half of the smallest group then has five texts for each of the six statistics.
+SUBSET, STEPS, LEAST_GROUP = 0.5, 8, 60
 MOST_DISTANCE = 5.0
 
 
@@ -126,10 +127,10 @@ def robust_distances(vectors: DataFrame, floors: list[float], share: float = SUB
 def judge_quality(docs: DataFrame, most_distance: float = MOST_DISTANCE) -> DataFrame:
     """Statistics of every text, whether the plain rules reject it, and whether it is kept.
 
-    ``docs`` has doc_id, text, lang and source; other columns are ignored. Groups
-    of fewer than ``LEAST_GROUP`` texts are judged together with the other small ones
-    of their language, and if those are few, with all other small ones. Null languages and sources form
-    groups of their own. Null texts count as empty, and repeated rows are kept.
+    ``docs`` has doc_id, text, lang and source; other columns are ignored. Groups of fewer
+    than ``LEAST_GROUP`` texts, too few to estimate six statistics from, are judged together
+    with the other small ones of their language, and if those are few, with all other
+    small ones. Null languages and sources form groups of their own. Null texts count as empty, and repeated rows are kept.
     """
     counted = written(map_texts(
         docs.select("doc_id", "lang", "source", "text"),
