@@ -23,8 +23,9 @@ BLANKS = " \t\n\x0b\x0c\r"
 WINDOW = 8
 LEAST_WORDS, MOST_REPEATED = 20, 30
 
-# Transformed statistics and the spread below which differences in them mean nothing.
-FLOORS = {"word_length": 0.15, "symbols": 0.05, "capitals": 0.05, "repeated_lines": 0.1, "repeated_words": 0.2,
+# Transformed statistics and the spread below which differences in them mean nothing. Nearly
+# all good texts stay below 0.49 in repeated words, so the cutoff of five spreads lies just beyond them.
+FLOORS = {"word_length": 0.15, "symbols": 0.05, "capitals": 0.05, "repeated_lines": 0.1, "repeated_words": 0.1,
           "variety": 0.02}
 # The closest half of the smallest group then has five texts for each of the six statistics.
 SUBSET, STEPS, LEAST_GROUP = 0.5, 8, 60
