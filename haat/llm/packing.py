@@ -12,7 +12,9 @@ from __future__ import annotations
 import os
 import string
 import zlib
+from array import array
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from haat.llm.text import WordMemo, map_rows, read_table, written
+from haat.llm.text import map_rows, read_table, written
 
 SEQUENCE_LENGTH = 4096
 END_ID = 1
@@ -84,27 +86,43 @@ def split_stem(word: str) -> tuple[str, str]:
     return (stem.lower(), word[len(stem):]) if plain else ("", word)
 
 
+class WordIds(dict):
+    """Ids of words as little-endian bytes, each encoded when it is first looked up.
+
+    The memo is emptied before it would hold more than ``limit`` characters of
+    words, so memory stays bounded however many different words a corpus has.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 8_000_000):
+        super().__init__()
+        self.encode, self.limit, self.held = encode, limit, 0
+
+    def __missing__(self, word: str) -> bytes:
+        if self.held > self.limit:
+            self.clear()
+            self.held = 0
+        self.held += len(word)
+        ids = self[word] = self.encode(word)
+        return ids
+
+
 @lru_cache(maxsize=1)
-def word_ids(stored: str) -> WordMemo:
-    """Ids of words as little-endian bytes, remembered by a worker from task to task."""
+def word_ids(stored: str) -> WordIds:
+    """Ids of words, remembered by a worker from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(stored)
     # Stems need neither normalizing nor splitting: their letters go to the merges as the bytes' stand-ins.
     letters = ByteLevel(add_prefix_space=False, use_regex=False)
     stand_ins = {ord(letter): letters.pre_tokenize_str(letter)[0][0] for letter in LATIN if letter.isalpha()}
     merge = tokenizer.model.tokenize
-    stems = WordMemo(lambda texts: [np.array([token.id for token in merge(text.translate(stand_ins))], "<u4").tobytes()
-                                    for text in texts])
-    rests = WordMemo(lambda texts: [np.array(found.ids, "<u4").tobytes()
-                                    for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    stems = WordIds(lambda text: array("I", [token.id for token in merge(text.translate(stand_ins))]).tobytes())
+    rests = WordIds(lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes())
 
-    def encode(words: list[str]) -> list[bytes]:
-        pairs = [split_stem(word) for word in words]
-        stems.learn({stem for stem, _ in pairs})
-        rests.learn({rest for _, rest in pairs})
-        return [stems[stem] + rests[rest] for stem, rest in pairs]
+    def encode(word: str) -> bytes:
+        stem, rest = split_stem(word)
+        return (stems[stem] if stem else b"") + (rests[rest] if rest else b"")
 
-    return WordMemo(encode)
+    return WordIds(encode)
 
 
 def tokenize(df: DataFrame, tokenizer_file: str, size: int = SEQUENCE_LENGTH, end_id: int = END_ID) -> DataFrame:
@@ -124,7 +142,6 @@ def tokenize(df: DataFrame, tokenizer_file: str, size: int = SEQUENCE_LENGTH, en
 
         def work(rows):
             texts = [(row["text"] or "").replace("\n", " ").split(" ") for row in rows]
-            memo.learn(set().union(*texts))
             for row, words in zip(rows, texts):
                 ids = b"".join(map(memo.__getitem__, words)) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):

@@ -148,11 +148,9 @@ def test_word_memo_equals_whole_texts():
     for _ in range(2_000):
         text = "".join(draw.choices(parts, k=draw.randint(1, 15)))
         words = text.replace("\n", " ").split(" ")
-        memo.learn(set(words))
         apart = np.frombuffer(b"".join(map(memo.__getitem__, words)), "<u4").tolist()
         assert apart == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
     for letter in filter(str.isalpha, packing.LATIN):
-        memo.learn({f"a{letter}b."})
         assert np.frombuffer(memo[f"a{letter}b."], "<u4").tolist() == tokenizer.encode(
             f"a{letter}b.", add_special_tokens=False).ids
 
