@@ -157,6 +157,32 @@ def running_last_within(df: DataFrame, keys: list[str], order: list[str], value:
         "__pid", "__mid", "__local", "__carry")
 
 
+def state_before(df: DataFrame, keys: list[str], order: list[str], values: list[str], change: str, wanted: Column) -> DataFrame:
+    """The ``wanted`` rows with the latest non-null of each of ``values`` and the sum of ``change`` up to them.
+
+    Rows are events of one group in ``order``. As in ``running_last_within``, a hot
+    group is split over range partitions, which carry in what earlier ones ended with.
+    """
+    cols = [*keys, *order]
+    tagged = df.repartitionByRange(*cols).sortWithinPartitions(*cols).withColumn(
+        "__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
+    here = ["__pid", *keys]
+    local = Window.partitionBy(*here).orderBy("__mid").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    ends = tagged.groupBy(*here).agg(F.sum(change).alias(change), *(
+        F.max_by(v, F.when(F.col(v).isNotNull(), F.col("__mid"))).alias(v) for v in values))
+    carried = ends.select(*here, F.sum(change).over(earlier).alias(f"__{change}"), *(
+        F.last(v, ignorenulls=True).over(earlier).alias(f"__{v}") for v in values))
+    rest = [c for c in df.columns if c not in (*values, change)]
+    found = tagged.select("__pid", *rest, F.sum(change).over(local).alias(change), *(
+        F.last(v, ignorenulls=True).over(local).alias(v) for v in values)).filter(wanted)
+    return found.join(carried, here, "left").select(
+        *rest, (F.coalesce(change, F.lit(0)) + F.coalesce(f"__{change}", F.lit(0))).alias(change),
+        *(F.coalesce(v, f"__{v}").alias(v) for v in values))
+
+
 # Named column sets of the user table used across listings and exports.
 VIEWS = {
     "profile": ["id", "name", "phone", "role", "language", "image_url", "nid", "district_id", "registration_date",

@@ -187,7 +187,7 @@ def register_users(m: Market, requests: DataFrame) -> tuple[DataFrame, DataFrame
         "phone_held", F.lit(True))
     r = (r.join(users, "user_id", "left").join(held, "phone_n", "left")
          .join(_exists(m.districts, "district_id", "district_known"), "district_id", "left"))
-    static = (F.when(F.col("user_id").isNull(), "AUTH_FAILED").when(F.col("bad_login"), "VALIDATION_ERROR")
+    static = (F.when(F.col("bad_login"), "VALIDATION_ERROR").when(F.col("user_id").isNull(), "INVALID_OTP")
               .when(F.col("known").isNotNull(), F.when(is_true("known_active"), "OK").otherwise("ACCOUNT_INACTIVE"))
               .when(F.col("missing_data"), "REGISTRATION_DATA_REQUIRED").when(F.col("bad_data"), "VALIDATION_ERROR")
               .when(F.col("district_known").isNull() | F.col("phone_held").isNotNull(), "USER_CREATE_FAILED"))

@@ -244,8 +244,7 @@ def orders_by_status(m: Market) -> DataFrame:
 
 
 def _trailing(m: Market, as_of: str) -> DataFrame:
-    since = minus_months(as_of, MONTHS_BACK)
-    return m.orders.filter(F.col("created_at") >= F.lit(since))
+    return m.orders_since(minus_months(as_of, MONTHS_BACK))
 
 
 def orders_by_month(m: Market, as_of: str = REPORT_AS_OF, tz: str = "UTC") -> DataFrame:

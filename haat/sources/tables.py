@@ -6,9 +6,11 @@ types and Catalyst can push filters and column pruning into the Parquet scan.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, B, TS, L = T.StringType(), T.BooleanType(), T.TimestampType(), T.LongType()
@@ -68,9 +70,12 @@ SNAPSHOT_TABLES = ("districts", "users", "products", "market_orders", "order_ite
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Scan one table, stored as ``<path>/<name>.parquet``, with its fixed schema."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(f"{path.rstrip('/')}/{name}.parquet")
     # A table stored in partitions also has their column, which is not part of the table.
-    return df.select(*SCHEMAS[name].names)
+    return _scan(spark, path, name).select(*SCHEMAS[name].names)
+
+
+def _scan(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{path.rstrip('/')}/{name}.parquet")
 
 
 class Market:
@@ -84,6 +89,7 @@ class Market:
         self.spark = spark
         self.path = path
         self._frames = dict(frames)
+        self._supplied = frozenset(frames)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -93,9 +99,8 @@ class Market:
         return self._frames[name]
 
     def replace(self, **frames: DataFrame) -> "Market":
-        merged = dict(self._frames)
-        merged.update(frames)
-        return Market(self.spark, self.path, **merged)
+        kept = {name: self._frames[name] for name in self._supplied}
+        return Market(self.spark, self.path, **(kept | frames))
 
     @cached_property
     def districts(self) -> DataFrame:
@@ -113,6 +118,16 @@ class Market:
     def orders(self) -> DataFrame:
         return self.table("market_orders")
 
+    def orders_since(self, since: datetime) -> DataFrame:
+        """Orders created at or after ``since``; of a table saved by month, earlier months are not read."""
+        orders = self.orders
+        if self.path is not None and "market_orders" not in self._supplied:
+            stored = _scan(self.spark, self.path, "market_orders")
+            if "month" in stored.columns:
+                first = since.astimezone(timezone.utc).strftime("%Y-%m")
+                orders = stored.filter(F.col("month").cast("string") >= first).select(*ORDERS.names)
+        return orders.filter(F.col("created_at") >= F.lit(since))
+
     @cached_property
     def items(self) -> DataFrame:
         return self.table("order_items")

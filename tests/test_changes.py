@@ -123,10 +123,10 @@ def test_register_users(snap, duck, inputs):
     for r in S.requests_of(duck, "POST", r"/api/v1/auth/verify-otp"):
         body = S.parse_body(r["body"])
         uid = r["actor_id"]
-        if uid is None:
-            code = "AUTH_FAILED"
-        elif S.failed(body, B.PHONE_AND_CODE):
+        if S.failed(body, B.PHONE_AND_CODE):
             code = "VALIDATION_ERROR"
+        elif uid is None:
+            code = "INVALID_OTP"
         elif uid in users:
             code = "OK" if users[uid]["is_active"] is True else "ACCOUNT_INACTIVE"
         else:
@@ -411,6 +411,6 @@ def test_registrations_claim_ids_and_phones_in_order(spark):
                districts=spark.createDataFrame([(D, "Somewhere", None, None)], DISTRICTS))
     outcomes, users = C_.register_users(m, parse_requests(log))
     assert [r.code for r in outcomes.orderBy("request_id").collect()] == [
-        "OK", "USER_CREATE_FAILED", "OK", "OK", "AUTH_FAILED"]
+        "OK", "USER_CREATE_FAILED", "OK", "OK", "INVALID_OTP"]
     assert sorted((r.id, r.phone, r.language) for r in users.collect()) == [
         (FIRST_USER, "+8801711111111", "bn"), (SECOND_USER, "+8801722222222", "bn")]

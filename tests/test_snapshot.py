@@ -75,3 +75,15 @@ def test_append_fills_defaults_and_types(spark):
     assert (out.unit, str(out.available_quantity), out.is_active, out.price) == ("kg", "0.00", True, None)
     users = spark.createDataFrame([("u", "n", "p")], "id string, name string, phone string")
     assert project(users, "contact").columns == ["id", "name", "phone"]
+
+
+def test_monthly_reports_read_only_the_months_they_need(spark):
+    m = load_market(spark, scale_dir("sf0.001"))
+    out = os.path.join(tempfile.mkdtemp(prefix="haat-snap-"), "snapshot")
+    saved = load_market(spark, SN.save(m, out))
+    report = R.orders_by_month(saved)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan or "PartitionFilters: [(cast(month" in plan, plan
+    assert _rows(report) == _rows(R.orders_by_month(m))
+    months = [name for name in os.listdir(f"{out}/market_orders.parquet") if name.startswith("month=")]
+    assert all(sum(f.endswith(".parquet") for f in os.listdir(f"{out}/market_orders.parquet/{month}")) == 1 for month in months)
