@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -138,35 +139,39 @@ def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
     return totals
 
 
+def _joined_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ids of each node in a batch of sorted rows as one text, with the first of them."""
+    for batch in batches:
+        rows = zip(*(column.to_pylist() for column in batch.columns))
+        found = [(*node, [row[2] for row in members]) for node, members in groupby(rows, key=lambda row: row[:2])]
+        yield pa.RecordBatch.from_pylist([
+            {"depth": depth, "first": first, "start": ids[0], "ids": ",".join(map(str, ids))} for depth, first, ids in found],
+            pa.schema([("depth", pa.int64()), ("first", pa.int64()), ("start", pa.int64()), ("ids", pa.string())]))
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node's digest, from its sorted texts of ids, which are not kept."""
+    texts = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for (depth, first), parts in groupby(texts, key=lambda row: row[:2]):
+        digest = hashlib.sha256(next(parts)[3].encode())
+        for part in parts:
+            digest.update(f",{part[3]}".encode())
+        yield pa.RecordBatch.from_arrays([pa.array([depth]), pa.array([first]), pa.array([digest.hexdigest()])],
+                                         ["depth", "conv_id", "ends_sha256"])
+
+
 def end_digests(ends: DataFrame) -> DataFrame:
     """For every node where conversations end, the SHA-256 of their ids in order, joined by commas.
 
-    Ids are streamed through the hash in order, so memory stays small even where very
-    many conversations are equal.
+    A digest runs over its ids in order, so one task must see all of a node. Ranges of
+    ids are first joined to texts by many tasks, which leaves it little to read where
+    very many conversations are equal.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        node, digest = None, None
-
-        def row() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([node[0]], pa.int64()), pa.array([node[1]], pa.int64()),
-                                               pa.array([digest.hexdigest()])], ["depth", "conv_id", "ends_sha256"])
-
-        for batch in batches:
-            depths, firsts, ids = (column.to_pylist() for column in batch.columns)
-            for depth, first, member in zip(depths, firsts, ids):
-                if (depth, first) == node:
-                    digest.update(b",%d" % member)
-                    continue
-                if node:
-                    yield row()
-                node, digest = (depth, first), hashlib.sha256(b"%d" % member)
-        if node:
-            yield row()
-
-    spread = ends.select(F.col("id.depth").alias("depth"), F.col("id.conv_id").alias("first"), "conv_id").repartition(
-        "depth", "first").sortWithinPartitions("depth", "first", "conv_id")
-    return spread.mapInArrow(run, "depth long, conv_id long, ends_sha256 string").select(
-        F.struct("depth", "conv_id").alias("id"), "ends_sha256")
+    order = ["depth", "first", "conv_id"]
+    texts = ends.select(F.col("id.depth").alias("depth"), F.col("id.conv_id").alias("first"), "conv_id").repartitionByRange(
+        *order).sortWithinPartitions(*order).mapInArrow(_joined_ids, "depth long, first long, start long, ids string")
+    return texts.repartition("depth", "first").sortWithinPartitions("depth", "first", "start").mapInArrow(
+        _digests, "depth long, conv_id long, ends_sha256 string").select(F.struct("depth", "conv_id").alias("id"), "ends_sha256")
 
 
 def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
