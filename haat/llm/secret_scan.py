@@ -26,8 +26,13 @@ WEAK = [
     ("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}",
      0, 20, "secret"),
     ("endpoint", r"""https?://[^\s"'<>]+""", 0, 12, "endpoint"),
+    # The user name of an address that also holds a password.
+    ("user", r"""(?<=://)[^\s"'<>/:@]+(?=:[^\s"'<>/@]+@)""", 0, 1, "login"),
 ]
-COMPLEMENTS = {"identifier": ["secret"], "secret": ["identifier", "endpoint"], "endpoint": ["secret"]}
+COMPLEMENTS = {"identifier": ["secret"], "secret": ["identifier", "login", "endpoint"], "endpoint": ["secret", "login"],
+               "login": ["secret", "endpoint"]}
+# Kinds that name what they are, so that inside an address they are parts of their own.
+NAMED = ["assign", "user"]
 SCOPE = 200
 
 SPAN = "struct<start:int,rank:int,kind:string,end:int,role:string>"
@@ -58,21 +63,23 @@ def link_parts(found: DataFrame, scope: int = SCOPE) -> DataFrame:
     """Weak spans with a complementary part within ``scope`` characters: ``row``, ``linked``.
 
     ``found`` has row, strong and weak. Spans meet by equal cells of ``scope``
-    characters, each span in those of its two ends and its partners in the neighbouring
+    characters, each span in all that it touches and its partners in the neighbouring
     cells too, so a text full of candidates is never compared with itself as a whole.
+    Parts lie side by side, or a named one stands inside an address; other spans that
+    overlap are two readings of one value.
     """
     cell, last = F.floor(F.col("span.start") / scope), F.floor(F.col("span.end") / scope)
-    # A partner lies wholly before or after a span, so it is near one of the ends.
-    weak = found.select("row", F.explode("weak").alias("span")).withColumn(
-        "cell", F.explode(F.array_distinct(F.array(cell, last))))
+    weak = found.select("row", F.explode("weak").alias("span")).withColumn("cell", F.explode(F.sequence(cell, last)))
     wanted = F.create_map(*(part for role, others in COMPLEMENTS.items()
                             for part in (F.lit(role), F.array(*map(F.lit, others)))))
     partners = found.filter(F.size("weak") > 0).select("row", F.explode(F.concat("strong", "weak")).alias("span")).select(
         F.col("row").alias("of"), F.col("span").alias("other"),
         F.explode(F.sequence(cell - 1, last + 1)).alias("near"))
     apart = F.greatest(F.col("span.start") - F.col("other.end"), F.col("other.start") - F.col("span.end"))
+    inside = ((F.col("span.role") == "endpoint") & F.col("other.kind").isin(NAMED)) | (
+        (F.col("other.role") == "endpoint") & F.col("span.kind").isin(NAMED))
     return weak.join(
-        partners, (F.col("row") == F.col("of")) & (F.col("cell") == F.col("near")) & apart.between(0, scope)
+        partners, (F.col("row") == F.col("of")) & (F.col("cell") == F.col("near")) & (apart.between(0, scope) | ((apart < 0) & inside))
         & F.array_contains(wanted[F.col("span.role")], F.col("other.role")), "left_semi",
     ).groupBy("row").agg(F.collect_set("span").alias("linked"))
 
