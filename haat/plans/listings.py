@@ -251,26 +251,40 @@ def _spec_requests(requests: DataFrame, spec_cols: list[str]) -> DataFrame:
     return requests.withColumn("spec", F.to_json(F.struct(*[F.col(c) for c in spec_cols])))
 
 
-def catalog_requests(m: Market, requests: DataFrame) -> DataFrame:
-    """Every logged catalogue request answered with its own page."""
-    r = route_subset(requests, ("get_products", False))
+def _asked_products(r: DataFrame, **fixed: Column) -> DataFrame:
+    """The filters, sorting and page of product-list requests, and whether they are ``ok``; ``fixed`` ones are not in the query."""
     params = {n: query_param(n) for n in ("district_id", "farmer_id", "category", "search", "min_price",
-                                           "max_price", "page", "limit", "sort_by", "sort_order")}
+                                           "max_price", "page", "limit", "sort_by", "sort_order")} | fixed
     page_no, page_ok = positive_int(params["page"], 1)
     limit, limit_ok = positive_int(params["limit"], 20)
     lo = params["min_price"].try_cast("decimal(38,10)")
     hi = params["max_price"].try_cast("decimal(38,10)")
     prices_ok = (params["min_price"].isNull() | lo.isNotNull()) & (params["max_price"].isNull() | hi.isNotNull())
     sort_by = F.when(params["sort_by"].isin(*PRODUCT_SORTS), params["sort_by"]).otherwise(F.lit("created_at"))
-    r = r.select(
+    return r.select(
         "request_id",
         params["district_id"].alias("f_district"), params["farmer_id"].alias("f_farmer"),
         params["category"].alias("f_category"), params["search"].alias("f_search"),
         lo.alias("f_lo"), hi.alias("f_hi"), sort_by.alias("f_sort"),
         F.coalesce(params["sort_order"] == "asc", F.lit(False)).alias("f_asc"),
         page_no.alias("page"), limit.alias("limit"), (page_ok & limit_ok & prices_ok).alias("ok"))
+
+
+def _refused(r: DataFrame, code: Column, item: str) -> DataFrame:
+    """One row without position and item for each request that gets no page."""
+    return r.select("request_id", code.alias("code"), F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias(item))
+
+
+def catalog_requests(m: Market, requests: DataFrame) -> DataFrame:
+    """Every logged catalogue request answered with its own page."""
+    r = _asked_products(route_subset(requests, ("get_products", False)))
+    return _product_pages(m, r.filter("ok")).unionByName(_refused(r.filter("NOT ok"), F.lit("INVALID_PARAMETER"), "product_id"))
+
+
+def _product_pages(m: Market, asked: DataFrame) -> DataFrame:
+    """The page of active products of every request."""
     spec_cols = ["f_district", "f_farmer", "f_category", "f_search", "f_lo", "f_hi", "f_sort", "f_asc"]
-    valid = _spec_requests(r.filter("ok"), spec_cols).checkpoint(eager=True)
+    valid = _spec_requests(asked, spec_cols).checkpoint(eager=True)
     specs = valid.select("spec", *spec_cols).distinct().withColumn("tri", search_gram("f_search")).checkpoint(eager=True)
     p = m.products.filter(holds("is_active")).select("id", "name", "description", "price", "district_id",
                                                      "farmer_id", "category", "created_at", "updated_at")
@@ -286,11 +300,7 @@ def catalog_requests(m: Market, requests: DataFrame) -> DataFrame:
         F.col("f_hi").isNull() | (F.col("price") <= F.col("f_hi"))))
     ranked = rank_specs(cand, dynamic_order("f_sort", "f_asc", PRODUCT_SORTS), valid)
     rows = attach_pages(valid, ranked.select("spec", "rank", F.col("id").alias("product_id")), ["product_id"])
-    ok_rows = rows.select("request_id", F.lit("OK").alias("code"), "position", "product_id")
-    bad = r.filter(~F.col("ok")).select("request_id", F.lit("INVALID_PARAMETER").alias("code"),
-                                        F.lit(None).cast("int").alias("position"),
-                                        F.lit(None).cast("string").alias("product_id"))
-    return ok_rows.unionByName(bad)
+    return rows.select("request_id", F.lit("OK").alias("code"), "position", "product_id")
 
 
 ANY_KEY = "\u0000"
@@ -360,45 +370,37 @@ def _specs_by_gram(products: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def district_products_requests(m: Market, requests: DataFrame) -> DataFrame:
-    """Every logged district product-list request: district check, then its page."""
-    r = route_subset(requests, ("get_districts_products", True))
-    page_no, _ = positive_int(query_param("page"), 1)
-    limit, _ = positive_int(query_param("limit"), 20)
-    sort_param = query_param("sort_by")
-    sort_by = F.when(sort_param.isin(*PRODUCT_SORTS), sort_param).otherwise(F.lit("created_at"))
-    r = r.select("request_id", F.col("target_id").alias("district_id"), sort_by.alias("f_sort"),
-                 F.coalesce(query_param("sort_order") == "asc", F.lit(False)).alias("f_asc"),
-                 page_no.alias("page"), limit.alias("limit"))
-    r = r.join(m.districts.select(F.col("id").alias("district_id"), F.lit(True).alias("known")), "district_id", "left")
-    valid = _spec_requests(r.filter(F.col("known").isNotNull()), ["district_id", "f_sort", "f_asc"])
-    specs = valid.select("spec", "district_id", "f_sort", "f_asc").distinct()
-    p = m.products.filter(holds("is_active")).select("id", "name", "price", "district_id", "created_at", "updated_at")
-    cand = p.join(specs, "district_id")
-    ranked = rank_specs(cand, dynamic_order("f_sort", "f_asc", PRODUCT_SORTS), valid)
-    rows = attach_pages(valid, ranked.select("spec", "rank", F.col("id").alias("product_id")), ["product_id"])
-    missing = r.filter(F.col("known").isNull()).select(
-        "request_id", F.lit("DISTRICT_NOT_FOUND").alias("code"), F.lit(None).cast("int").alias("position"),
-        F.lit(None).cast("string").alias("product_id"))
-    return rows.select("request_id", F.lit("OK").alias("code"), "position", "product_id").unionByName(missing)
+    """Every logged district product-list request: the district must exist, then its page, filtered like the catalogue."""
+    r = _asked_products(route_subset(requests, ("get_districts_products", True)), district_id=F.col("target_id"),
+                        farmer_id=F.lit(None).cast("string"))
+    r = r.join(m.districts.select(F.col("id").alias("f_district"), F.lit(True).alias("known")), "f_district", "left")
+    code = F.when(F.col("known").isNull(), "DISTRICT_NOT_FOUND").when(~F.col("ok"), "INVALID_PARAMETER")
+    return _product_pages(m, r.filter(code.isNull())).unionByName(_refused(r.filter(code.isNotNull()), code, "product_id"))
+
+
+ORDER_SORTS = ("created_at", "updated_at", "total_price", "status")
 
 
-def my_orders_page(m: Market, requests: DataFrame, limit: int = 20) -> DataFrame:
+def my_orders_page(m: Market, requests: DataFrame) -> DataFrame:
     """Every logged order-list request answered with the orders its actor may see."""
     r = _actors(m, route_subset(requests, ("get_orders", False)))
-    page_no, _ = positive_int(query_param("page"), 1)
-    r = r.select("request_id", "actor_id", "actor_role", "actor_active", "actor_known",
-                 query_param("status").alias("f_status"), page_no.alias("page"), F.lit(limit).cast("bigint").alias("limit"))
+    (page_no, page_ok), (limit, limit_ok) = positive_int(query_param("page"), 1), positive_int(query_param("limit"), 20)
+    sort_by = F.when(query_param("sort_by").isin(*ORDER_SORTS), query_param("sort_by")).otherwise("created_at")
+    r = r.select("request_id", "actor_id", "actor_role", "actor_active", "actor_known", query_param("status").alias("f_status"),
+                 sort_by.alias("f_sort"), F.coalesce(query_param("sort_order") == "asc", F.lit(False)).alias("f_asc"),
+                 page_no.alias("page"), limit.alias("limit"), (page_ok & limit_ok).alias("ok"))
     role = F.col("actor_role")
     code = (F.when(F.col("actor_known").isNull(), "USER_NOT_FOUND")
             .when(~is_true("actor_active"), "ACCOUNT_INACTIVE")
             .when(~F.coalesce(role.isin("customer", "agent", "farmer", "admin"), F.lit(False)), "INVALID_ROLE")
-            .otherwise("OK"))
+            .when(~F.col("ok"), "INVALID_PARAMETER").otherwise("OK"))
     r = r.withColumn("code", code)
     scope = F.when(role == "admin", F.lit("*")).otherwise(F.col("actor_id"))
     valid = r.filter(F.col("code") == "OK").withColumn("scope_kind", role).withColumn("scope_id", scope)
-    valid = _spec_requests(valid, ["scope_kind", "scope_id", "f_status"])
-    specs = valid.select("spec", "scope_kind", "scope_id", "f_status").distinct()
-    o = m.orders.select("id", "customer_id", "agent_id", "product_id", "status", "created_at")
+    spec_cols = ["scope_kind", "scope_id", "f_status", "f_sort", "f_asc"]
+    valid = _spec_requests(valid, spec_cols)
+    specs = valid.select("spec", *spec_cols).distinct()
+    o = m.orders.select("id", "customer_id", "agent_id", "product_id", *ORDER_SORTS)
     farmers = m.products.select(F.col("id").alias("product_id"), "farmer_id")
     by_kind = [
         o.join(specs.filter(F.col("scope_kind") == "customer"), F.col("customer_id") == F.col("scope_id")),
@@ -414,11 +416,10 @@ def my_orders_page(m: Market, requests: DataFrame, limit: int = 20) -> DataFrame
     for part in by_kind[1:]:
         cand = cand.unionByName(part)
     cand = cand.filter(F.col("f_status").isNull() | (F.col("status") == F.col("f_status")))
-    ranked = rank_specs(cand, sort_columns("created_at", False), valid)
+    ranked = rank_specs(cand, dynamic_order("f_sort", "f_asc", ORDER_SORTS), valid)
     rows = attach_pages(valid, ranked.select("spec", "rank", F.col("id").alias("order_id")), ["order_id"])
-    failed = r.filter(F.col("code") != "OK").select("request_id", "code", F.lit(None).cast("int").alias("position"),
-                                                    F.lit(None).cast("string").alias("order_id"))
-    return rows.select("request_id", F.lit("OK").alias("code"), "position", "order_id").unionByName(failed)
+    return rows.select("request_id", F.lit("OK").alias("code"), "position", "order_id").unionByName(
+        _refused(r.filter(F.col("code") != "OK"), F.col("code"), "order_id"))
 
 
 # Jobs over a snapshot folder.

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from haat.operators import pages
 from haat.plans import listings as L
 from haat.plans import listings_sql as Q
-from haat.sources.requests import load_requests
-from haat.sources.tables import load_market
-from tests.conftest import assert_same
+from haat.sources.requests import load_requests, parse_requests
+from haat.sources.tables import API_REQUESTS, load_market
+from tests.conftest import assert_same, scale_dir
 
 CASES = [
     (L.catalog_page, Q.CATALOG_PAGE_SQL),
@@ -86,13 +89,8 @@ def test_catalog_requests_match_request_by_request(spark, sf_dir, duck):
 
 def test_catalog_requests_with_wildcards_and_short_terms(spark):
     """Made-up catalogue requests: wildcard, short, mixed-case and backslash terms."""
-    import datetime as dt
     from urllib.parse import quote
 
-    from haat.sources.requests import parse_requests
-    from haat.sources.tables import API_REQUESTS
-    from tests.conftest import scale_dir
-
     path = scale_dir("sf0.01")
     m = load_market(spark, path)
     terms = ["RICE", "ri_e", "%an%o", "a", "oni", "x\\y", "tea", "e e"]
@@ -109,6 +107,32 @@ def test_catalog_requests_with_wildcards_and_short_terms(spark):
         assert [p for _, p in sorted(got.get(i, []))] == want, t
 
 
+def _bad_page(params):
+    return any(not (params.get(name, "1").isdigit() and int(params.get(name, "1"))) for name in ("page", "limit"))
+
+
+def test_order_and_district_lists_heed_their_query(spark):
+    """Made-up requests: bad pages and prices are refused, filters and sorting apply."""
+    m = load_market(spark, scale_dir("sf0.01"))
+    admin = m.users.filter("role = 'admin' AND is_active").first()["id"]
+    place = m.products.filter("is_active AND district_id IS NOT NULL").groupBy("district_id").count().orderBy(F.desc("count")).first()[0]
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    orders, goods = "/api/v1/orders?", f"/api/v1/districts/{place}/products?"
+    paths = [orders + "page=0", orders + "limit=x", orders + "sort_by=total_price&sort_order=asc&limit=3&page=2",
+             goods + "min_price=cheap", goods + "page=-1", goods + "max_price=200&sort_by=price&limit=5"]
+    requests = parse_requests(spark.createDataFrame([(i, at, at, "c", admin, "GET", path, None) for i, path in enumerate(paths)], API_REQUESTS))
+    got = {}
+    for r in [*L.my_orders_page(m, requests).collect(), *L.district_products_requests(m, requests).collect()]:
+        got.setdefault(r["request_id"], []).append(tuple(r)[1:])
+    cheapest = m.orders.orderBy(F.col("total_price").asc_nulls_last(), "id").limit(6).collect()[3:]
+    dearest = m.products.filter(F.col("is_active") & (F.col("district_id") == place) & (F.col("price") <= 200)).orderBy(
+        F.col("price").desc_nulls_first(), "id").limit(5).collect()
+    bad = [("INVALID_PARAMETER", None, None)]
+    assert {i: sorted(rows, key=str) for i, rows in got.items()} == {
+        0: bad, 1: bad, 2: [("OK", i, r["id"]) for i, r in enumerate(cheapest, start=4)],
+        3: bad, 4: bad, 5: [("OK", i, r["id"]) for i, r in enumerate(dearest, start=1)]}
+
+
 def test_my_orders_pages_match_request_by_request(spark, sf_dir, duck):
     from urllib.parse import parse_qs
     got = {}
@@ -126,7 +150,12 @@ def test_my_orders_pages_match_request_by_request(spark, sf_dir, duck):
             assert rows == [(None, None, want_code)]
             continue
         q = {k: v[0] for k, v in parse_qs(path.split("?", 1)[1] if "?" in path else "").items()}
-        page_no = int(q["page"]) if q.get("page", "").isdigit() and int(q["page"]) >= 1 else 1
+        if _bad_page(q):
+            assert rows == [(None, None, "INVALID_PARAMETER")]
+            continue
+        page_no, limit = int(q.get("page", 1)), int(q.get("limit", 20))
+        by = q.get("sort_by") if q.get("sort_by") in L.ORDER_SORTS else "created_at"
+        direction = "ASC NULLS LAST" if q.get("sort_order") == "asc" else "DESC NULLS FIRST"
         scope = {"customer": "o.customer_id = ?", "agent": "o.agent_id = ?",
                  "farmer": "o.product_id IN (SELECT id FROM products WHERE farmer_id = ?)", "admin": "? IS NOT NULL"}[role]
         where, args = [scope], [actor]
@@ -134,10 +163,10 @@ def test_my_orders_pages_match_request_by_request(spark, sf_dir, duck):
             where.append("o.status = ?")
             args.append(q["status"])
         want = [x[0] for x in duck.execute(
-            f"SELECT id FROM market_orders o WHERE {' AND '.join(where)} ORDER BY created_at DESC NULLS FIRST, id "
-            f"LIMIT 20 OFFSET {(page_no - 1) * 20}", args).fetchall()]
+            f"SELECT id FROM market_orders o WHERE {' AND '.join(where)} ORDER BY {by} {direction}, id "
+            f"LIMIT {limit} OFFSET {(page_no - 1) * limit}", args).fetchall()]
         assert [o for _, o, _ in rows if o is not None] == want, (path, role)
-        assert [p for p, _, _ in rows if p is not None] == list(range((page_no - 1) * 20 + 1, (page_no - 1) * 20 + 1 + len(want)))
+        assert [p for p, _, _ in rows if p is not None] == list(range((page_no - 1) * limit + 1, (page_no - 1) * limit + 1 + len(want)))
 
 
 def test_district_product_pages_match_request_by_request(spark, sf_dir, duck):
@@ -155,24 +184,16 @@ def test_district_product_pages_match_request_by_request(spark, sf_dir, duck):
             assert rows == [(None, None, "DISTRICT_NOT_FOUND")]
             continue
         q = {k: v[0] for k, v in parse_qs(path.split("?", 1)[1] if "?" in path else "").items()}
-        page_no = int(q["page"]) if q.get("page", "").isdigit() and int(q["page"]) >= 1 else 1
-        limit = int(q["limit"]) if q.get("limit", "").isdigit() and int(q["limit"]) >= 1 else 20
-        by = q.get("sort_by") if q.get("sort_by") in L.PRODUCT_SORTS else "created_at"
-        direction = "ASC NULLS LAST" if q.get("sort_order") == "asc" else "DESC NULLS FIRST"
-        want = [x[0] for x in duck.execute(
-            f"SELECT id FROM products WHERE is_active AND district_id = ? ORDER BY {by} {direction}, id "
-            f"LIMIT {limit} OFFSET {(page_no - 1) * limit}", [district]).fetchall()]
+        if _bad_page(q):
+            assert rows == [(None, None, "INVALID_PARAMETER")]
+            continue
+        # The catalogue with this district answers alike.
+        want = _catalog_by_loop(duck, "&".join([*filter(None, path.partition("?")[2].split("&")), f"district_id={district}"]))
         assert [p for _, p, _ in rows] == want, path
 
 
 def test_catalog_requests_with_price_ranges(spark):
     """Made-up price-range requests, edges and empty ranges included."""
-    import datetime as dt
-
-    from haat.sources.requests import parse_requests
-    from haat.sources.tables import API_REQUESTS
-    from tests.conftest import scale_dir
-
     m = load_market(spark, scale_dir("sf0.01"))
     ranges = [("0", "10"), ("50.00", "500.00"), ("", "1"), ("1000", ""), ("300", "100"), ("-5", "0.5"),
               ("127.99", "128.01"), ("0.01", "99999999.99")]
