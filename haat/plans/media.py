@@ -1,8 +1,9 @@
 """Jobs over uploaded images and the image store listing.
 
-Admission, routing and path handling are column expressions. Only decoding
-and resizing run in Python, inside Arrow batches, and only for admitted
-uploads: the content column is never read for rejected ones.
+Admission, routing and path handling are column expressions. PNG content is decoded
+and resized inside Arrow batches. JPEG, GIF and BMP content is first stored as files,
+since Spark decodes these in the JVM but only from files. The content column is never
+read for rejected uploads.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,8 +22,10 @@ from pyspark.sql.types import StructType
 
 from haat.functions import png
 from haat.functions.columns import is_true, uuid_from
+from haat.functions.pictures import FORMATS
 from haat.operators.batch import requested
 from haat.session import work_dir
+from haat.sources.picture_files import load_pictures, name_in, store_files
 from haat.sources.tables import Market, load_market
 
 # The decoding code travels with each task, so executors need only pyarrow and numpy.
@@ -75,7 +79,23 @@ def _measured(content: bytes | None) -> tuple:
 
 
 def resize_content(df: DataFrame) -> DataFrame:
-    """Replace the column ``content`` by the image fitted inside 800 by 600 and its sizes."""
+    """Replace the column ``content`` of uploads by the image fitted inside 800 by 600 and its sizes."""
+    spark = df.sparkSession
+    out = work_dir(spark, "pictures")
+    # Told by the first bytes, whatever the declared type.
+    in_files = F.coalesce(reduce(Column.__or__, (
+        F.startswith("content", F.lit(start)) for name, (start, _) in FORMATS.items() if name != "png")), F.lit(False))
+    store_files(df.filter(in_files).select(F.col("upload_id").alias("name"), "content"), f"{out}/files")
+    number = name_in().cast("long").alias("upload_id")
+    files = load_pictures(spark, f"{out}/files", out, MAX_WIDTH, MAX_HEIGHT).select(
+        "file", number, F.col("readable").alias("decodable"))
+    sizes = spark.read.parquet(f"{out}/fitted")
+    others = df.drop("content").join(files.join(sizes, "file", "left").drop("file"), "upload_id")
+    resized = _resize_png(df.filter(~in_files))
+    return resized.unionByName(others.select(resized.columns))
+
+
+def _resize_png(df: DataFrame) -> DataFrame:
     kept = [field for field in df.schema if field.name != "content"]
     added = StructType.fromDDL(RESIZED)
     arrow, names = to_arrow_schema(added), [field.name for field in kept]
