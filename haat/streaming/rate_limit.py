@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haat.session import work_dir
 from haat.sources.tables import read_table
-from haat.streaming.source import LATENESS, arrival_stream, not_late, stage_arrivals
+from haat.streaming.source import LATENESS, arrival_stream, not_late, replay_arrivals
 
 WINDOW = "15 minutes"
 LIMIT = 100
@@ -66,7 +66,7 @@ def rate_limit_audit_job(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_rate_limit_job(spark: SparkSession, path: str) -> DataFrame:
     out = work_dir(spark, "rate-limit-stream")
-    stage_arrivals(read_table(spark, path, "api_requests"), f"{out}/source")
-    result = stream_rate_limit(spark, f"{out}/source", out)
-    result.write.parquet(f"{out}/result")
+    replay_arrivals(read_table(spark, path, "api_requests"), f"{out}/source",
+                    lambda: run_rate_limit(spark, f"{out}/source", out))
+    finish_rate_limit(spark, out).write.parquet(f"{out}/result")
     return spark.read.parquet(f"{out}/result")
