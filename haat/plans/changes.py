@@ -10,6 +10,7 @@ exactly with aggregates, rounds or a fixpoint, never with a per-row loop.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -351,10 +352,9 @@ def change_districts(m: Market, requests: DataFrame) -> tuple[DataFrame, DataFra
 def set_users_active(m: Market, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Self deactivations and admin (de)activations; a deactivated actor is locked out.
 
-    Whether an actor is active at a request depends on earlier accepted
-    changes to that actor, so codes are recomputed against the changes they
-    imply until nothing moves: round k is exact for every request whose chain
-    of such dependencies is shorter than k.
+    Whether an actor is active at a request depends on earlier accepted changes to
+    that actor. A request is settled once the last of these is, and then leaves the
+    loop, so each round reads only what still waits.
     """
     spark = requests.sparkSession
     checkpoint_root(spark)
@@ -373,32 +373,30 @@ def set_users_active(m: Market, requests: DataFrame) -> tuple[DataFrame, DataFra
     r = r.select("request_id", "ts", "actor_id", "user_id", "kind", "new_active", "actor_role", "actor_active0",
                  F.coalesce("actor_known", F.lit(False)).alias("actor_known"), "target_known").checkpoint(eager=True)
     initial = m.users.select(F.col("id").alias("user_id"), F.col("is_active"))
-    changes = r.limit(0).select("user_id", "ts", "request_id", F.col("new_active").alias("is_active"))
-    coded = None
-    previous = None
+    rest = (F.when((F.col("kind") == "self") & (F.col("actor_role") == "admin"), "ADMIN_DEACTIVATION_DENIED")
+            .when((F.col("kind") != "self") & ~F.coalesce(F.col("actor_role") == "admin", F.lit(False)), "INSUFFICIENT_PERMISSIONS")
+            .when((F.col("kind") == "activate") & F.col("target_known").isNull(), "ACTIVATION_FAILED")
+            .when((F.col("kind") == "deactivate") & F.col("target_known").isNull(), "DEACTIVATION_FAILED").otherwise("OK"))
+    waiting = r.select("request_id", "ts", "actor_id", "user_id", "new_active", "actor_known", rest.alias("rest"))
+    stored = initial.select(F.col("user_id").alias("actor_id"), F.col("is_active").cast("string").alias("state"))
+    changes, settled = r.limit(0).select("user_id", *ORDER, F.col("new_active").alias("is_active")), []
     while True:
-        # The actor's state just before the request: changes strictly earlier.
-        j = value_as_of(r.withColumn("__actor", F.col("actor_id")), changes.withColumnRenamed("user_id", "__actor"),
-                        "__actor", "is_active", initial.withColumnRenamed("user_id", "__actor"), "actor_active",
-                        inclusive=False)
-        j = j.withColumn("actor_active", F.when(F.col("actor_known"), F.col("actor_active")))
-        code = (F.when(~F.col("actor_known"), "USER_NOT_FOUND").when(~is_true("actor_active"), "ACCOUNT_INACTIVE")
-                .when((F.col("kind") == "self") & (F.col("actor_role") == "admin"), "ADMIN_DEACTIVATION_DENIED")
-                .when((F.col("kind") != "self") & ~F.coalesce(F.col("actor_role") == "admin", F.lit(False)),
-                      "INSUFFICIENT_PERMISSIONS")
-                .when((F.col("kind") == "activate") & F.col("target_known").isNull(), "ACTIVATION_FAILED")
-                .when((F.col("kind") == "deactivate") & F.col("target_known").isNull(), "DEACTIVATION_FAILED")
-                .otherwise("OK"))
-        coded = j.withColumn("code", code).drop("__actor").checkpoint(eager=True)
-        changes = coded.filter(F.col("code") == "OK").select("user_id", "ts", "request_id",
-                                                             F.col("new_active").alias("is_active"))
-        # Nothing can move when no accepted change touches anyone who acts in the batch.
-        if changes.join(r.select(F.col("actor_id").alias("user_id")), "user_id", "left_semi").isEmpty():
+        # The last change to the actor before the request, refused ones left out: made, or itself still waiting.
+        made = changes.select(F.col("user_id").alias("actor_id"), *ORDER, F.col("is_active").cast("string").alias("state"))
+        possible = waiting.filter("actor_known AND rest = 'OK'").select(
+            F.col("user_id").alias("actor_id"), *ORDER, F.lit("waiting").alias("state"))
+        marks = requested(made.unionByName(possible), "actor_id", waiting, "actor_id")
+        seen = value_as_of(waiting, marks, "actor_id", "state", stored, "state", inclusive=False).checkpoint(eager=True)
+        known = F.coalesce(F.col("state") != "waiting", F.lit(True))
+        code = F.when(~F.col("actor_known"), "USER_NOT_FOUND").when(
+            ~F.coalesce(F.col("state") == "true", F.lit(False)), "ACCOUNT_INACTIVE").otherwise(F.col("rest"))
+        settled.append(seen.filter(known).select("request_id", "ts", "user_id", "new_active", code.alias("code")))
+        changes = changes.unionByName(settled[-1].filter("code = 'OK'").select(
+            "user_id", *ORDER, F.col("new_active").alias("is_active"))).checkpoint(eager=True)
+        waiting = seen.filter(~known).select(waiting.columns)
+        if waiting.isEmpty():
             break
-        if previous is not None and previous.select("request_id", "code").exceptAll(
-                coded.select("request_id", "code")).isEmpty():
-            break
-        previous = coded
+    coded = reduce(DataFrame.unionByName, settled)
     out = value_as_of(coded, changes, "user_id", "is_active", initial, "active_after")
     patches = changes.select(F.col("user_id").alias("target"), "ts", "request_id", F.col("is_active").alias("v"),
                              F.lit(True).alias("set_is_active"))

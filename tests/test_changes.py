@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -382,6 +383,30 @@ def test_deactivation_chain_locks_out_later_requests(spark):
     assert {r.id: r.is_active for r in after.collect()} == {A: True, B: True, C: True}
 
 
+def test_entangled_activations_match_a_loop(spark):
+    """Made-up requests of a few admins who lock each other out and let each other in again."""
+    draw, start = random.Random(1), dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    roles = {f"{i:08d}-0000-0000-0000-000000000000": "customer" if i > 9 else "admin" for i in range(12)}
+    users = spark.createDataFrame([(u, u, None, role, None, None, None, None, None, draw.choice([True, True, None]), None, None)
+                                   for u, role in roles.items()], USERS)
+    active, log, want = {r.id: r.is_active for r in users.collect()}, [], {}
+    for n in range(150):
+        actor, target = draw.choice([*roles, None, "99999999-0000-0000-0000-000000000000"]), draw.choice(list(roles))
+        kind = draw.choice(["activate", "deactivate", "deactivate", "self"])
+        at = start + dt.timedelta(minutes=n // 2)
+        log.append((n, at, at, "x", actor, *(("DELETE", "/api/v1/users/account") if kind == "self" else (
+            "PUT", f"/api/v1/admin/users/{target}/{kind}")), None))
+        code = ("USER_NOT_FOUND" if actor not in roles else "ACCOUNT_INACTIVE" if not active[actor] else
+                "ADMIN_DEACTIVATION_DENIED" if kind == "self" and roles[actor] == "admin" else
+                "INSUFFICIENT_PERMISSIONS" if kind != "self" and roles[actor] != "admin" else "OK")
+        if code == "OK":
+            active[actor if kind == "self" else target] = kind == "activate"
+        want[n] = code, active.get(actor if kind == "self" else target)
+    outcomes, after = C_.set_users_active(Market(spark, users=users), parse_requests(spark.createDataFrame(log, API_REQUESTS)))
+    assert {r.request_id: (r.code, r.active_after) for r in outcomes.collect()} == want
+    assert {r.id: r.is_active for r in after.collect()} == active
+
+
 def test_registrations_claim_ids_and_phones_in_order(spark):
     """Made-up sign-ups: a phone taken earlier fails a later one; a registered id then logs in."""
     import datetime as dt
