@@ -7,6 +7,7 @@ import itertools
 from pyspark.sql import functions as F
 
 from haat.operators.relational import rank_within, running_last_within, running_sum_within
+from haat.session import stored
 
 
 def _data(spark):
@@ -42,3 +43,11 @@ def test_hot_group_is_split_and_exact(spark):
             assert sums[(key, o)] == total and lasts[(key, o)] == last
     assert [p for k, _, p in rows if k == "hot"] == list(range(1, 3001))
     assert spread > 1
+
+
+def test_repeated_joins_of_stored_rows_are_planned_by_their_true_size(spark):
+    df = spark.range(100)
+    for _ in range(4):
+        df = stored(df.join(df.withColumnRenamed("id", "other"), F.col("id") == F.col("other")).select("id"), "rows")
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert df.count() == 100 and int(str(size)) < 100_000
