@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haat.functions.columns import ROLES, STATUSES
+from haat.functions.columns import ROLES, STATUSES, key_or_own
 from haat.plans.snapshot import save
 from haat.session import work_dir
 from haat.sources.tables import SNAPSHOT_TABLES, Market, load_market
@@ -53,7 +53,7 @@ def judge(table: DataFrame, rule: Column, references: dict[str, DataFrame], uniq
     judged, dangling = table, F.lit(False)
     for column, ids in references.items():
         known = ids.select(F.col("id").alias(f"known_{column}"))
-        judged = judged.join(known, F.col(column) == F.col(f"known_{column}"), "left")
+        judged = judged.join(known, key_or_own(column, "id") == F.col(f"known_{column}"), "left")
         dangling = dangling | (F.col(column).isNotNull() & F.col(f"known_{column}").isNull())
     judged = judged.select(*table.columns, code.when(dangling, "INVALID_REFERENCE").alias("code"))
     if unique is None:

@@ -120,3 +120,22 @@ def test_profile_photos(spark, where):
     assert changed == set(last) and users.count() == len(people)
     removed = Counter(row.user_id for row in replaced.collect())
     assert removed == Counter({u: n - 1 + (people[u].image_url is not None) for u, n in taken.items()})
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Joins are planned as for tables too large to be broadcast."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    previous = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in previous.items():
+        spark.conf.set(name, value)
+
+
+def test_rows_without_a_reference_are_judged_by_many_tasks(spark, large_tables):
+    rows = spark.range(200).select(F.col("id").cast("string").alias("id"), F.lit(None).cast("string").alias("agent_id"))
+    judged = cleaning.judge(rows, F.lit(True), {"agent_id": rows.select("id")}, None)
+    assert judged.filter("code IS NULL").count() == 200
+    assert judged.select(F.spark_partition_id()).distinct().count() > 1
