@@ -139,3 +139,9 @@ def test_rows_without_a_reference_are_judged_by_many_tasks(spark, large_tables):
     judged = cleaning.judge(rows, F.lit(True), {"agent_id": rows.select("id")}, None)
     assert judged.filter("code IS NULL").count() == 200
     assert judged.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_exported_orders_are_never_sorted(spark, large_tables):
+    plan = listings.order_details_export(load_market(spark, scale_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    # Only products are sorted, to meet their farmers and districts.
+    assert plan.count("ShuffledHashJoin") == 3 and plan.count("SortMergeJoin") == 2
