@@ -25,7 +25,7 @@ from haat.functions.columns import is_true, uuid_from
 from haat.functions.pictures import FORMATS
 from haat.operators.batch import requested
 from haat.session import work_dir
-from haat.sources.picture_files import load_pictures, name_in, store_files
+from haat.sources.picture_files import load_pictures, name_in, spread_pictures, store_files
 from haat.sources.tables import Market, load_market
 
 # The decoding code travels with each task, so executors need only pyarrow and numpy.
@@ -80,7 +80,7 @@ def _measured(content: bytes | None) -> tuple:
 
 def resize_content(df: DataFrame) -> DataFrame:
     """Replace the column ``content`` of uploads by the image fitted inside 800 by 600 and its sizes."""
-    spark = df.sparkSession
+    spark, df = df.sparkSession, spread_pictures(df)
     out = work_dir(spark, "pictures")
     # Told by the first bytes, whatever the declared type.
     in_files = F.coalesce(reduce(Column.__or__, (

@@ -24,9 +24,15 @@ from haat.functions import pictures, png
 for module in (pictures, png, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(module)
 
+PICTURES_A_TASK = 100
 FITTED = "file string, width int, height int, out_width int, out_height int, pixels binary"
 
 
+def spread_pictures(uploads: DataFrame) -> DataFrame:
+    """Uploads over tasks by their number, since a file of a few bytes can hold millions of pixels."""
+    return uploads.repartition(1 + uploads.count() // PICTURES_A_TASK, "upload_id")
+
+
 def store_files(contents: DataFrame, folder: str) -> None:
     """Write each row's ``content`` as a file of its own, in a folder ``name=<name>`` below ``folder``.
 
