@@ -28,6 +28,8 @@ from haat.llm.text import map_rows, read_table, written
 
 SEQUENCE_LENGTH = 4096
 END_ID = 1
+# What a remembered word takes beside its letters and ids.
+ENTRY_BYTES = 200
 
 
 def fullest(counts: dict[int, int], room: int) -> Counter:
@@ -89,11 +91,11 @@ def split_stem(word: str) -> tuple[str, str]:
 class WordIds(dict):
     """Ids of words as little-endian bytes, each encoded when it is first looked up.
 
-    The memo is emptied before it would hold more than ``limit`` characters of
-    words, so memory stays bounded however many different words a corpus has.
+    The memo is emptied before it would take more than about ``limit`` bytes, so
+    memory stays bounded however many different words a corpus has, short ones too.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 8_000_000):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 80_000_000):
         super().__init__()
         self.encode, self.limit, self.held = encode, limit, 0
 
@@ -101,8 +103,8 @@ class WordIds(dict):
         if self.held > self.limit:
             self.clear()
             self.held = 0
-        self.held += len(word)
         ids = self[word] = self.encode(word)
+        self.held += len(word) + len(ids) + ENTRY_BYTES
         return ids
 
 

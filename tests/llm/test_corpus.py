@@ -243,3 +243,9 @@ def test_filters_keep_columns_of_any_name(docs, spark):
         # Mixing orders documents by a hash of the whole row, and so do ties of one doc_id.
         if keep is not mixing.mix_documents:
             assert Counter(kept.select("doc_id").collect()) == Counter(plain.select("doc_id").collect())
+
+
+def test_remembered_short_words_take_bounded_memory():
+    memo = packing.WordIds(lambda word: word.encode(), limit=10_000)
+    for i in range(1000):
+        assert memo[str(i)] == str(i).encode() and len(memo) <= 50
