@@ -226,6 +226,24 @@ def test_ranker_on_held_out_documents(spark, sf_dir):
     assert kept.count() == sum(row["predicted"] for row in scores.values())
 
 
+def test_ranker_learns_from_every_preference(spark):
+    draw = np.random.default_rng(3)
+    good = draw.random(400) < 0.7
+    x = draw.normal(size=(400, 7)) + good[:, None] * np.linspace(0, 1.2, 7)
+    frame = spark.createDataFrame([(row.tolist(), bool(g)) for row, g in zip(x, good)], "x array<double>, good boolean")
+    weights, threshold = quality_ranker.learn_strengths(frame)
+    scale = x.std(0) + 1e-3
+    gaps = ((x[good][:, None] - x[~good]) / scale).reshape(-1, 7)
+    want = np.zeros(7)
+    for _ in range(20):
+        chance = 1 / (1 + np.exp(-gaps @ want))
+        curve = (gaps * (chance * (1 - chance))[:, None]).T @ gaps / len(gaps) + 1e-3 * np.eye(7)
+        want -= np.linalg.solve(curve, gaps.T @ (chance - 1) / len(gaps) + 1e-3 * want)
+    assert weights * scale == pytest.approx(want, abs=2e-3)
+    bad = (~good).mean()
+    assert threshold == pytest.approx(np.quantile(x @ weights, [bad * 0.95, bad + (1 - bad) * 0.05]).mean())
+
+
 def test_ranker_without_labels_keeps_everything(docs, spark):
     labels = spark.createDataFrame([(1, None, 0)], "doc_id long, quality int, toxic int")
     assert quality_ranker.drop_poor(docs, labels).count() == docs.count()
