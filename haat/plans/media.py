@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from functools import reduce
 
 import pyarrow as pa
@@ -24,7 +24,7 @@ from haat.functions import png
 from haat.functions.columns import is_true, uuid_from
 from haat.functions.pictures import FORMATS
 from haat.operators.batch import requested
-from haat.session import work_dir
+from haat.session import setting, work_dir
 from haat.sources.picture_files import load_pictures, name_in, spread_pictures, store_files
 from haat.sources.tables import Market, load_market
 
@@ -114,15 +114,9 @@ def resize_images(m: Market) -> DataFrame:
     return resize_content(admitted(m).select("upload_id", "content"))
 
 
-@contextmanager
-def few_images_at_once(spark: SparkSession) -> Iterator[None]:
+def few_images_at_once(spark: SparkSession) -> AbstractContextManager[None]:
     """Arrow batches of a few rows for what runs inside, since one upload can take 10 MiB."""
-    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(IMAGES_PER_BATCH))
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    return setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", IMAGES_PER_BATCH)
 
 
 def image_path(folder: Column) -> Column:

@@ -19,12 +19,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from haat.functions import pictures, png
+from haat.session import setting
 
 # The code travels with each task, so executors need only pyarrow and numpy.
 for module in (pictures, png, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(module)
 
 PICTURES_A_TASK = 100
+LISTING_TASKS = 100
 FITTED = "file string, width int, height int, out_width int, out_height int, pixels binary"
 
 
@@ -36,9 +38,11 @@ def spread_pictures(uploads: DataFrame) -> DataFrame:
 def store_files(contents: DataFrame, folder: str) -> None:
     """Write each row's ``content`` as a file of its own, in a folder ``name=<name>`` below ``folder``.
 
-    A line feed follows the content, which no picture format minds.
+    A line feed follows the content, which no picture format minds. Each task moves its own
+    files to their place, since the driver would move them one by one.
     """
-    contents.select("name", F.col("content").cast("string").alias("value")).write.partitionBy("name").text(folder)
+    contents.select("name", F.col("content").cast("string").alias("value")).write.option(
+        "mapreduce.fileoutputcommitter.algorithm.version", 2).partitionBy("name").text(folder)
 
 
 def name_in(file: str = "file"):
@@ -46,6 +50,15 @@ def name_in(file: str = "file"):
     return F.regexp_extract(file, "/name=([^/]+)/", 1)
 
 
+def files_below(spark: SparkSession, folder: str, source: str, **options: bool) -> DataFrame:
+    """Every file below ``folder`` as ``source`` reads it.
+
+    Folders may hold one file each, so that a listing task takes many of them; by default each gets its own.
+    """
+    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", LISTING_TASKS):
+        return spark.read.format(source).options(recursiveFileLookup=True, **options).load(folder)
+
+
 def whole_formats(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder`` with its ``format``, null unless it is a picture file up to its end."""
     schema = StructType.fromDDL("file string, format string")
@@ -55,8 +68,7 @@ def whole_formats(spark: SparkSession, folder: str) -> DataFrame:
             formats = [pictures.whole_format(content.as_py()) for content in batch.column("content")]
             yield pa.RecordBatch.from_arrays([batch.column("file"), pa.array(formats, pa.string())], ["file", "format"])
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(F.col("_metadata.file_path").alias("file"), "content").mapInArrow(run, schema)
+    return files_below(spark, folder, "binaryFile").select(F.col("_metadata.file_path").alias("file"), "content").mapInArrow(run, schema)
 
 
 def fitted_pictures(spark: SparkSession, folder: str, max_width: int, max_height: int) -> DataFrame:
@@ -78,8 +90,7 @@ def fitted_pictures(spark: SparkSession, folder: str, max_width: int, max_height
                 row = fitted(*(column[at].as_py() for column in batch.columns))
                 yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, arrow)], schema=arrow)
 
-    read = spark.read.format("image").option("recursiveFileLookup", True).option("dropInvalid", True).option(
-        "ignoreCorruptFiles", True).load(folder)
+    read = files_below(spark, folder, "image", dropInvalid=True, ignoreCorruptFiles=True)
     return read.select(F.col("_metadata.file_path").alias("file"), "image.width", "image.height", "image.nChannels",
                        "image.data").mapInArrow(run, schema)
 
@@ -90,10 +101,10 @@ def load_pictures(spark: SparkSession, folder: str, out: str, max_width: int = 8
     The pictures are stored under ``out/fitted``, and files that are none, or not whole, are listed under
     ``out/unreadable``.
     """
-    fitted_pictures(spark, folder, max_width, max_height).write.parquet(f"{out}/decoded")
     whole_formats(spark, folder).write.parquet(f"{out}/formats")
-    decoded, formats = spark.read.parquet(f"{out}/decoded"), spark.read.parquet(f"{out}/formats")
-    decoded.join(formats.filter("format IS NOT NULL"), "file", "left_semi").write.parquet(f"{out}/fitted")
+    formats = spark.read.parquet(f"{out}/formats")
+    fitted_pictures(spark, folder, max_width, max_height).join(
+        formats.filter("format IS NOT NULL"), "file", "left_semi").write.parquet(f"{out}/fitted")
     sizes = spark.read.parquet(f"{out}/fitted").select("file", "width", "height")
     files = formats.join(sizes, "file", "left").withColumn("readable", F.col("width").isNotNull()).select(
         "file", "readable", F.when(F.col("readable"), F.col("format")).alias("format"), "width", "height")
